@@ -68,8 +68,8 @@ def number_value(raw: Column) -> Column:
     NaN and the infinities stay as they are; anything else is null.
     """
     trimmed = raw
-    return (F.when(trimmed.rlike(_DECIMAL), F.try_cast(trimmed, "double"))
-            .when(trimmed.isin(*_NON_FINITE), F.try_cast(trimmed, "double")))
+    return (F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
+            .when(trimmed.isin(*_NON_FINITE), trimmed.try_cast("double")))
 
 
 def result_fields(element: Column) -> Column:

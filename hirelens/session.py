@@ -16,11 +16,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.speculation": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def ship_code_by_value() -> None:
+    """Pickle this package's functions by value when tasks are serialised.
+
+    Executors then run the UDFs and partition functions without the package
+    being installed on them.
+    """
+    import hirelens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(hirelens)
+
+
 def build_session(master: str | None = None, app_name: str = "hirelens",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create or get a session with the recommended settings."""
@@ -29,6 +42,7 @@ def build_session(master: str | None = None, app_name: str = "hirelens",
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
+    ship_code_by_value()
     return builder.getOrCreate()
 
 

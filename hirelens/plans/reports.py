@@ -251,3 +251,22 @@ def top_candidates_per_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     names = ["submissions", "jobs", "people", "cv_files", "match_replies"]
     return profile.null_profile({n: tb.read_table(spark, base_dir, n) for n in names})
+
+
+# -- models and similarity ---------------------------------------------------
+
+def near_duplicate_job_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hirelens.operators.similarity import near_duplicate_job_postings as near_dups
+    return near_dups(tb.jobs(spark, base_dir))
+
+
+def hire_likelihood_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each cohort pair's modelled chance of being hired, beside the scorer's score."""
+    from hirelens.operators.model import hire_likelihood, pair_features
+    s, j, p = _three(spark, base_dir)
+    enriched = enriched_records(spark, base_dir)
+    latest = rp.latest_reply_per_pair(tb.match_replies(spark, base_dir))
+    overlap = cvs.cv_job_skill_overlap(enriched, jb.job_skill_keys(j))
+    features = pair_features(enriched, latest, overlap, jb.experience_min_years(j),
+                             co.best_status_per_pair(s))
+    return hire_likelihood(features)

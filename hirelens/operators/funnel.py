@@ -109,3 +109,67 @@ def distinct_candidates_per_job_approx(submissions: DataFrame, rsd: float = 0.01
     return (keyed_submissions(submissions).groupBy("job_id")
             .agg(F.approx_count_distinct("person_id", rsd).alias("n_candidates"),
                  F.count(F.lit(1)).alias("n_rows")))
+
+
+# Reference SQL (DuckDB dialect) stating what the funnel jobs return.
+_RANK = """CASE submission_type WHEN 'hired' THEN 1 WHEN 'offer' THEN 2
+  WHEN 'second_interview' THEN 3 WHEN 'first_interview' THEN 4 WHEN 'recruiter_screen' THEN 5
+  WHEN 'applicant' THEN 6 WHEN 'submitted' THEN 7 WHEN 'lead' THEN 8 WHEN 'onhold' THEN 9
+  WHEN 'reject' THEN 10 ELSE 11 END"""
+_BEST = f"""(SELECT person_id, job_id, submission_type, {_RANK} AS status_rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY person_id, job_id
+    ORDER BY {_RANK}, submission_type NULLS LAST) AS rn
+  FROM submissions WHERE person_id IS NOT NULL AND job_id IS NOT NULL) t WHERE rn = 1)"""
+
+HIRING_FUNNEL_BY_JOB_SQL = f"""
+SELECT b.job_id, j.name AS job_name, count(*) AS n_pairs,
+  count(*) FILTER (WHERE submission_type = 'hired') AS n_hired,
+  count(*) FILTER (WHERE submission_type = 'offer') AS n_offer,
+  count(*) FILTER (WHERE submission_type IN ('second_interview', 'first_interview')) AS n_interview,
+  count(*) FILTER (WHERE submission_type = 'recruiter_screen') AS n_screen,
+  count(*) FILTER (WHERE submission_type IN ('applicant', 'submitted', 'lead')) AS n_early,
+  count(*) FILTER (WHERE submission_type = 'onhold') AS n_onhold,
+  count(*) FILTER (WHERE submission_type = 'reject') AS n_reject,
+  count(*) FILTER (WHERE status_rank = 11) AS n_other
+FROM {_BEST} b LEFT JOIN jobs j ON j.id = b.job_id GROUP BY b.job_id, j.name"""
+
+STAGE_REACH_COUNTS_SQL = """
+WITH pairs AS (SELECT person_id, job_id, bool_or(submission_type = 'hired') AS hired
+               FROM submissions WHERE person_id IS NOT NULL AND job_id IS NOT NULL
+               GROUP BY person_id, job_id),
+reached AS (SELECT DISTINCT person_id, job_id, submission_type FROM submissions
+            WHERE person_id IS NOT NULL AND job_id IS NOT NULL),
+statuses AS (SELECT * FROM (VALUES ('hired', 1), ('offer', 2), ('second_interview', 3),
+  ('first_interview', 4), ('recruiter_screen', 5), ('applicant', 6), ('submitted', 7),
+  ('lead', 8), ('onhold', 9), ('reject', 10)) v(submission_type, status_rank))
+SELECT s.submission_type, s.status_rank, count(r.person_id) AS n_pairs,
+  count(r.person_id) FILTER (WHERE p.hired) AS n_hired,
+  CASE WHEN count(r.person_id) > 0
+       THEN (count(r.person_id) FILTER (WHERE p.hired)) / count(r.person_id) END AS hire_rate
+FROM statuses s LEFT JOIN reached r ON r.submission_type = s.submission_type
+LEFT JOIN pairs p ON p.person_id = r.person_id AND p.job_id = r.job_id
+GROUP BY s.submission_type, s.status_rank"""
+
+TIME_TO_HIRE_SQL = """
+WITH rows AS (SELECT * FROM submissions
+              WHERE person_id IS NOT NULL AND job_id IS NOT NULL AND submitted_at IS NOT NULL),
+pairs AS (SELECT person_id, job_id, min(submitted_at) AS first_at,
+            min(submitted_at) FILTER (WHERE submission_type = 'hired') AS hired_at
+          FROM rows GROUP BY person_id, job_id)
+SELECT p.person_id, p.job_id, p.first_at, p.hired_at,
+  (epoch_us(p.hired_at) - epoch_us(p.first_at)) / 86400000000.0 AS days,
+  count(DISTINCT r.submission_id) FILTER (WHERE r.submitted_at < p.hired_at) AS n_steps
+FROM pairs p JOIN rows r ON r.person_id = p.person_id AND r.job_id = p.job_id
+WHERE p.hired_at IS NOT NULL
+GROUP BY p.person_id, p.job_id, p.first_at, p.hired_at"""
+
+SOURCE_EFFECTIVENESS_SQL = f"""
+WITH first AS (SELECT person_id, job_id,
+    arg_min_null(source, row(submitted_at IS NULL, submitted_at, submission_id)) AS source
+  FROM submissions WHERE person_id IS NOT NULL AND job_id IS NOT NULL GROUP BY person_id, job_id)
+SELECT f.source, count(*) AS n_pairs,
+  count(*) FILTER (WHERE b.submission_type = 'hired') AS n_hired,
+  count(*) FILTER (WHERE b.submission_type = 'reject') AS n_reject,
+  (count(*) FILTER (WHERE b.submission_type = 'hired')) / count(*) AS hire_rate
+FROM first f JOIN {_BEST} b ON b.person_id = f.person_id AND b.job_id = f.job_id
+GROUP BY f.source"""

@@ -124,3 +124,59 @@ def pair_status_history(submissions: DataFrame) -> DataFrame:
         F.col("_best.status").alias("best_status"),
         F.col("_latest.c").alias("latest_status"),
         "first_at", "last_at", "n_events")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what these audits return; tests compare the Spark jobs against it.
+_KNOWN = ("'hired','offer','second_interview','first_interview','recruiter_screen',"
+          "'applicant','submitted','lead','onhold','reject'")
+_WS = (r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+       r"\x{202F}\x{205F}\x{3000}]")
+_DISTINCT_EVENTS = "(SELECT DISTINCT ON (submission_id) * FROM submissions)"
+_LATE = "(epoch_us(loaded_at) - epoch_us(submitted_at)) > 86400000000"
+
+STATUS_VALUE_AUDIT_SQL = f"""
+SELECT submission_type, count(*) AS n_rows, count(DISTINCT submission_id) AS n_events,
+  coalesce(submission_type IN ({_KNOWN}), false) AS known,
+  CASE WHEN lower(regexp_replace(submission_type, '^{_WS}+|{_WS}+$', '', 'g')) IN ({_KNOWN})
+       THEN lower(regexp_replace(submission_type, '^{_WS}+|{_WS}+$', '', 'g')) END AS canonical
+FROM submissions GROUP BY submission_type"""
+
+LATE_ARRIVING_SUBMISSIONS_SQL = f"""
+SELECT submission_id, submitted_at, loaded_at,
+  (epoch_us(loaded_at) - epoch_us(submitted_at)) / 3600000000.0 AS delay_hours
+FROM {_DISTINCT_EVENTS} e WHERE submitted_at IS NOT NULL AND {_LATE}"""
+
+REPLAYED_SUBMISSIONS_SQL = """
+SELECT submission_id, count(*) AS n_copies,
+  count(DISTINCT row(person_id, job_id, submission_type, submitted_at, loaded_at, source)) = 1
+    AS identical
+FROM submissions GROUP BY submission_id HAVING count(*) >= 2"""
+
+ORPHAN_SUBMISSIONS_SQL = """
+SELECT s.submission_id, s.person_id, s.job_id,
+  CASE WHEN s.person_id IS NULL THEN 'null_person' WHEN s.job_id IS NULL THEN 'null_job'
+       WHEN p.id IS NULL THEN 'unknown_person' ELSE 'unknown_job' END AS reason
+FROM submissions s LEFT JOIN people p ON p.id = s.person_id LEFT JOIN jobs j ON j.id = s.job_id
+WHERE s.person_id IS NULL OR s.job_id IS NULL OR p.id IS NULL OR j.id IS NULL"""
+
+MONTHLY_STATUS_COUNTS_SQL = f"""
+SELECT CAST(date_trunc('month', timezone('UTC', submitted_at)) AS DATE) AS month,
+  submission_type AS status, count(*) AS n_events,
+  count(DISTINCT CASE WHEN person_id IS NOT NULL AND job_id IS NOT NULL
+                      THEN row(person_id, job_id) END) AS n_pairs,
+  count(*) FILTER (WHERE {_LATE}) AS n_late
+FROM {_DISTINCT_EVENTS} e WHERE submitted_at IS NOT NULL GROUP BY 1, 2"""
+
+PAIR_STATUS_HISTORY_SQL = f"""
+SELECT person_id, job_id,
+  list(submission_type ORDER BY submitted_at NULLS LAST, submission_id) AS statuses,
+  arg_min(submission_type, row(CASE submission_type WHEN 'hired' THEN 1 WHEN 'offer' THEN 2
+    WHEN 'second_interview' THEN 3 WHEN 'first_interview' THEN 4 WHEN 'recruiter_screen' THEN 5
+    WHEN 'applicant' THEN 6 WHEN 'submitted' THEN 7 WHEN 'lead' THEN 8 WHEN 'onhold' THEN 9
+    WHEN 'reject' THEN 10 ELSE 11 END, submission_type IS NULL, submission_type)) AS best_status,
+  arg_max_null(submission_type, row(submitted_at, submission_id))
+    FILTER (WHERE submitted_at IS NOT NULL) AS latest_status,
+  min(submitted_at) AS first_at, max(submitted_at) AS last_at, count(*) AS n_events
+FROM {_DISTINCT_EVENTS} e WHERE person_id IS NOT NULL AND job_id IS NOT NULL
+GROUP BY person_id, job_id"""

@@ -9,3 +9,14 @@ audits and reports.  Every operator is a plain ``DataFrame -> DataFrame`` or
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+
+def _ship_by_value() -> None:
+    # Tasks unpickle this package's UDFs and partition functions from their
+    # code, so executors need no installed copy of it.
+    from pyspark import cloudpickle
+    import sys
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

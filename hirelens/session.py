@@ -49,6 +49,9 @@ def build_session(master: str | None = None, app_name: str = "hirelens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
+    Read from the session (``spark.checkpoint.dir``); only a local-mode session
+    without one gets a fresh folder of its own.
+
     Jobs write intermediate tables, stream checkpoints and default outputs
     below it, so that lost executors never lose work that a later stage needs.
     """
@@ -59,6 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and sc.master.startswith("local"):
+        # One machine runs every task, so a folder of its own is shared by all.
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hirelens-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")

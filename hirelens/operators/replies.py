@@ -110,3 +110,24 @@ def unscored_cohort_report(cohort: DataFrame, enriched: DataFrame, latest: DataF
                  F.count(F.when(F.col("cv_status") == "ok", True)).alias("n_with_cv"),
                  F.count(F.when(F.col("outcome").isNotNull(), True)).alias("n_called"),
                  F.count(F.when(F.col("outcome") == "ok", True)).alias("n_scored")))
+
+
+def reply_retry_backlog(replies: DataFrame) -> DataFrame:
+    """Pairs none of whose logged replies gave a usable score, to send again.
+
+    Per pair: the number of calls, and the HTTP status, outcome and time of
+    the most recent call (ties to the larger reply id).  One aggregate per
+    pair with map-side partial results.
+    """
+    c = classified(replies)
+    last = F.max_by(F.struct("http_status", "outcome", "requested_at"),
+                    F.struct("requested_at", "reply_id"))
+    agg = c.groupBy("person_id", "job_id").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count(F.when(F.col("outcome") == "ok", True)).alias("_n_ok"),
+        last.alias("_last"))
+    return agg.where(F.col("_n_ok") == 0).select(
+        "person_id", "job_id", F.col("n_calls").cast("bigint").alias("n_calls"),
+        F.col("_last.http_status").alias("last_http_status"),
+        F.col("_last.outcome").alias("last_outcome"),
+        F.col("_last.requested_at").alias("last_requested_at"))

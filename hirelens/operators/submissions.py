@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.status import STATUS_RANKS, best_status_key, status_rank
@@ -126,6 +126,28 @@ def pair_status_history(submissions: DataFrame) -> DataFrame:
         "first_at", "last_at", "n_events")
 
 
+def status_transition_counts(submissions: DataFrame) -> DataFrame:
+    """How often a pair's status changed from one value to the next, in event order.
+
+    Replays count once and events without a time are left out.  Each pair's
+    events are ordered by time, then id; every step to a different status
+    (null compared as a value) is one transition.  The window is partitioned
+    by pair, so one job with a large share of the events still spreads over
+    its many pairs, and the final counts are a small hash aggregate.
+    """
+    events = distinct_events(keyed_submissions(submissions).where(F.col("submitted_at").isNotNull()))
+    order = Window.partitionBy("person_id", "job_id").orderBy("submitted_at", "submission_id")
+    steps = events.select(
+        "person_id", "job_id",
+        F.lag("submission_type").over(order).alias("from_status"),
+        F.col("submission_type").alias("to_status"),
+        F.row_number().over(order).alias("_n"))
+    changed = steps.where((F.col("_n") > 1) & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return (changed.groupBy("from_status", "to_status")
+            .agg(F.count(F.lit(1)).alias("n_transitions"),
+                 F.count_distinct("person_id", "job_id").alias("n_pairs")))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what these audits return; tests compare the Spark jobs against it.
 _KNOWN = ("'hired','offer','second_interview','first_interview','recruiter_screen',"
@@ -180,3 +202,14 @@ SELECT person_id, job_id,
   min(submitted_at) AS first_at, max(submitted_at) AS last_at, count(*) AS n_events
 FROM {_DISTINCT_EVENTS} e WHERE person_id IS NOT NULL AND job_id IS NOT NULL
 GROUP BY person_id, job_id"""
+
+STATUS_TRANSITION_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (submission_id) * FROM submissions
+           WHERE person_id IS NOT NULL AND job_id IS NOT NULL AND submitted_at IS NOT NULL),
+s AS (SELECT person_id, job_id, submission_type AS to_status,
+        lag(submission_type) OVER w AS from_status, row_number() OVER w AS n
+      FROM e WINDOW w AS (PARTITION BY person_id, job_id ORDER BY submitted_at, submission_id))
+SELECT from_status, to_status, count(*) AS n_transitions,
+  count(DISTINCT row(person_id, job_id)) AS n_pairs
+FROM s WHERE n > 1 AND from_status IS DISTINCT FROM to_status
+GROUP BY from_status, to_status"""

@@ -200,6 +200,14 @@ def explode_match_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.explode_match_scores(tb.match_replies(spark, base_dir))
 
 
+def status_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sb.status_transition_counts(tb.submissions(spark, base_dir))
+
+
+def reply_retry_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rp.reply_retry_backlog(tb.match_replies(spark, base_dir))
+
+
 def latest_reply_per_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.latest_reply_per_pair(tb.match_replies(spark, base_dir))
 

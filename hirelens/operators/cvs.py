@@ -143,3 +143,38 @@ def cv_job_skill_overlap(enriched: DataFrame, job_skills: DataFrame) -> DataFram
         "person_id", "job_id", n_skills.cast("int").alias("n_skills"),
         n_found.cast("int").alias("n_found"),
         F.when(n_skills > 0, n_found / n_skills).alias("overlap"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the download-log reports return; tests compare the Spark jobs against it.
+_WS = (r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+       r"\x{202F}\x{205F}\x{3000}]")
+
+
+def _trimmed_sql(column: str) -> str:
+    return f"regexp_replace({column}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_TRIMMED_URL = _trimmed_sql("url")
+_TRIMMED_CV_URL = _trimmed_sql("cv_url")
+_SUCCEEDED = ("(coalesce(http_status = 200, false) AND error IS NULL AND body IS NOT NULL "
+              "AND try(decode(body)) IS NOT NULL)")
+
+LATEST_CV_PER_URL_SQL = f"""
+SELECT url, arg_max({_SUCCEEDED} IS FALSE, row(fetched_at, fetch_id)) AS failed,
+  count(*) AS n_attempts, max(fetched_at) AS last_fetched_at
+FROM cv_files GROUP BY url"""
+
+CV_FETCH_HEALTH_BY_HOST_SQL = f"""
+SELECT CASE WHEN {_TRIMMED_URL} LIKE '%://%'
+            THEN lower(regexp_extract({_TRIMMED_URL}, '://([^/?]*)', 1)) END AS host,
+  count(*) AS n_attempts, count(*) FILTER (WHERE {_SUCCEEDED}) AS n_ok,
+  count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200) AS n_http_error,
+  count(*) FILTER (WHERE http_status IS NULL) AS n_no_reply, count(DISTINCT url) AS n_urls
+FROM cv_files GROUP BY 1"""
+
+SHARED_CV_URLS_SQL = f"""
+SELECT {_TRIMMED_CV_URL} AS url, count(*) AS n_people,
+  list_sort(list(id)) AS person_ids
+FROM people WHERE cv_url IS NOT NULL AND {_TRIMMED_CV_URL} <> ''
+GROUP BY 1 HAVING count(*) >= 2"""

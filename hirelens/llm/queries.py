@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import bpe, packing
+from hirelens.llm import bpe, packing, simhash, substrings
 from hirelens.llm.texts import read_documents
 
 
@@ -30,3 +30,14 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def substring_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document repeat 50-word passages of earlier ones, and what is left."""
+    cut = substrings.remove_duplicate_substrings(read_documents(spark, base_dir), width=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-identical documents that each document belongs to."""
+    return simhash.near_duplicate_groups(read_documents(spark, base_dir), shingle=3, max_distance=2)

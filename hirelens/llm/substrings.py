@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from hirelens.llm.texts import map_values, or_empty, store
 from hirelens.llm.windows import blocks, hash_windows, hash_words, mix, split_words
 
+# Names a text: rows may share an id.
+KEY = ["doc_id", "version"]
+
 
 def index_blocks(docs: DataFrame, width: int) -> DataFrame:
-    """One row per block of each text: ``doc_id, start, windows, anchor, digest``."""
+    """One row per block of each text: its ``KEY``, ``start, windows, anchor, digest``."""
     def make():
         def work(texts: list[str]) -> list:
             rows = []
@@ -41,15 +44,15 @@ def index_blocks(docs: DataFrame, width: int) -> DataFrame:
                     for column, kind in zip(zip(*rows), kinds)]
         return work
 
-    lists = map_values(docs, ["doc_id"], "text", "start array<int>, windows array<int>, "
+    lists = map_values(docs, KEY, "text", "start array<int>, windows array<int>, "
                        "anchor array<long>, digest array<long>", make)
-    return lists.select("doc_id", F.inline(F.arrays_zip("start", "windows", "anchor", "digest")))
+    return lists.select(*KEY, F.inline(F.arrays_zip("start", "windows", "anchor", "digest")))
 
 
 def boundary_windows(docs: DataFrame, parts: DataFrame, width: int) -> DataFrame:
-    """Both hashes of every window in the listed blocks: ``doc_id, start, first, second``."""
-    listed = parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
-    joined = docs.join(listed, "doc_id").select("doc_id", F.struct("text", "parts").alias("value"))
+    """Both hashes of every window in the listed blocks: ``KEY``, ``start, first, second``."""
+    listed = parts.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
+    joined = docs.join(listed, KEY).select(*KEY, F.struct("text", "parts").alias("value"))
 
     def make():
         def work(values: list[dict]) -> list:
@@ -66,44 +69,52 @@ def boundary_windows(docs: DataFrame, parts: DataFrame, width: int) -> DataFrame
             return [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c))) for c in columns]
         return work
 
-    lists = map_values(joined, ["doc_id"], "value",
+    lists = map_values(joined, KEY, "value",
                        "start array<int>, first array<long>, second array<long>", make)
-    return lists.select("doc_id", F.inline(F.arrays_zip("start", "first", "second")))
+    return lists.select(*KEY, F.inline(F.arrays_zip("start", "first", "second")))
 
 
 def duplicate_windows(docs: DataFrame, width: int) -> DataFrame:
-    """Runs of windows that also start in a text with a smaller id: ``doc_id, start, windows``."""
+    """Runs of windows that also start in a text with a smaller id: ``KEY``, ``start, windows``."""
+    docs = docs.where("doc_id is not null")
     indexed = store(index_blocks(docs, width), "substring-blocks")
     common = (indexed.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a < b").select("anchor"))
     shared = store(indexed.join(common, "anchor"), "shared-blocks")
     first = shared.groupBy("anchor", "digest").agg(
-        F.min(F.struct("doc_id", "start", "windows")).alias("first"))
+        F.min(F.struct(*KEY, "start", "windows")).alias("first"))
     whole = (shared.join(first, ["anchor", "digest"]).where("first.doc_id < doc_id")
-             .select("doc_id", "start", "windows"))
+             .select(*KEY, "start", "windows"))
     several = first.groupBy("anchor").count().where("count > 1").select("anchor")
     parts = first.join(several, "anchor").select("first.*")
     windows = boundary_windows(docs, parts, width)
     earliest = windows.groupBy("first", "second").agg(F.min("doc_id").alias("earliest"))
     partly = (windows.join(earliest, ["first", "second"]).where("earliest < doc_id")
-              .select("doc_id", "start", F.lit(1).alias("windows")))
+              .select(*KEY, "start", F.lit(1).alias("windows")))
     return whole.unionByName(partly)
 
 
-def remove_duplicate_substrings(docs: DataFrame, width: int = 50) -> DataFrame:
+def remove_duplicate_substrings(docs: DataFrame, width: int = 50,
+                                keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Cut every word that lies in ``width`` words which also start in a text with a smaller id.
 
     Words are runs of characters other than ASCII white space; texts are judged
     as given, not as cut.  Returns ``doc_id``, ``n_words``, ``n_removed`` and
     ``kept``, the other words joined by one space.  A null text has no words; a
-    text of fewer than ``width`` words is kept whole.  Rows with one id count as
-    one text's, and other columns are ignored.
+    text of fewer than ``width`` words is kept whole.  Texts that share an id do
+    not cut each other, a text without an id is kept whole and cuts no other.
+    Returned too are the columns named in ``keep``; others are ignored.
     """
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
-    factors = duplicate_windows(texts, width).groupBy("doc_id").agg(
+    keep = [c for c in keep if c not in ("n_words", "n_removed", "kept")]
+    filled = or_empty("text")
+    texts = docs.select("doc_id", filled.alias("text"), F.xxhash64(filled).alias("version"))
+    factors = duplicate_windows(texts, width).groupBy(*KEY).agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
-    joined = texts.join(factors, "doc_id", "left").select(
-        "doc_id", F.struct("text", "starts", "counts").alias("value"))
+    whole = docs.select("doc_id", filled.alias("_text"), F.xxhash64(filled).alias("version"),
+                        F.struct(*keep).alias("_row"))
+    joined = whole.join(factors, KEY, "left").select(
+        *[F.col("_row")[c].alias(c) for c in keep],
+        F.struct(F.col("_text").alias("text"), "starts", "counts").alias("_words"))
 
     def make():
         def work(values: list[dict]) -> list:
@@ -122,4 +133,4 @@ def remove_duplicate_substrings(docs: DataFrame, width: int = 50) -> DataFrame:
             return [sizes, removed, kept]
         return work
 
-    return map_values(joined, ["doc_id"], "value", "n_words long, n_removed long, kept string", make)
+    return map_values(joined, keep, "_words", "n_words long, n_removed long, kept string", make)

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from hirelens.llm.texts import map_values, or_empty
 
 # Words remembered per Python worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 # Longer words are rarely seen again and are not remembered.
 LONGEST_REMEMBERED = 64
 # Separators for str.split() that the vocabulary treats as symbols of their own.
@@ -123,16 +123,20 @@ class BytePairEncoder:
 
     def encode_bytes(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        signs = any(c in text for c in NOT_SPACES)
         known = self.known.get
-        return b"".join([known(w) or self.word(w)
-                         for w in (WORDS_WITH_SIGNS.findall(text) if signs else text.split())])
+        return b"".join([known(w) or self.word(w) for w in split_text(text)])
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary strings of ``ids``, joined by one space."""
         return " ".join([*map(self.strings.__getitem__, ids)])
 
 
+def split_text(text: str) -> list[str]:
+    """The parts between white space, none of which merges with another."""
+    signs = any(c in text for c in NOT_SPACES)
+    return WORDS_WITH_SIGNS.findall(text) if signs else text.split()
+
+
 def _byte_signs() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
 

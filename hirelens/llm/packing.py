@@ -14,6 +14,7 @@ Only the histogram, at most one row per length class, reaches the driver.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.bpe import encoder
+from hirelens.llm.bpe import BytePairEncoder
 from hirelens.llm.texts import map_values, or_empty, store
 
+# Words up to this many bytes are merged without a queue.
+SHORT_WORD = 48
 # Classes of rest lengths in the linear program.
 LENGTH_CLASSES = 128
 # Gaps from this many tokens on are closed by cutting a document.
@@ -138,6 +141,32 @@ def _last_fitting(waiting: list, room: int) -> int:
     return low - 1
 
 
+class ShortWordEncoder(BytePairEncoder):
+    """Gives the same ids, but looks for a short word's next merge in a plain list of ranks."""
+
+    def merge(self, symbols: list[int]) -> list[int]:
+        if len(symbols) > SHORT_WORD:
+            return super().merge(symbols)
+        never = len(self.merged)
+        rank_of = self.merges.get
+        ranks = [rank_of(a << 32 | b, never) for a, b in zip(symbols, symbols[1:])]
+        while ranks and (rank := min(ranks)) < never:
+            left = ranks.index(rank)
+            symbols[left] = merged = self.merged[rank]
+            del symbols[left + 1], ranks[left]
+            if left < len(ranks):
+                ranks[left] = rank_of(merged << 32 | symbols[left + 1], never)
+            if left:
+                ranks[left - 1] = rank_of(symbols[left - 1] << 32 | merged, never)
+        return symbols
+
+
+@lru_cache(maxsize=4)
+def encoder(path: str) -> ShortWordEncoder:
+    """The encoder of a vocabulary file, loaded once per Python worker."""
+    return ShortWordEncoder(path)
+
+
 def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``tokens``: each text's ids and ``end_id``, 32-bit little-endian."""
     def make():

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import bpe, packing, simhash, substrings
+from hirelens.llm import bpe, order_minhash, packing, personal, quality, simhash, substrings
 from hirelens.llm.texts import read_documents
 
 
@@ -16,6 +16,28 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, and the counts that decide it."""
+    docs = read_documents(spark, base_dir).select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
+    return quality.judge(docs, labels, drop=("text",)).drop("lang")
+
+
+def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of every text and its edited copy, and how near they are."""
+    return order_minhash.compare_with_edits(read_documents(spark, base_dir))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where personal data stands in every document, with counts and a digest of the main kinds."""
+    base = [k.name for k in personal.KINDS if k.base]
+    count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
+    found = personal.find_personal_data(read_documents(spark, base_dir))
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in base],
+                        F.sha2(personal.listed(F.filter("found", lambda s: s.kind.isin(base))), 256)
+                        .alias("base_sha256"), personal.listed(F.col("found")).alias("spans"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = packing.pack_documents(read_documents(spark, base_dir), vocabulary_path())

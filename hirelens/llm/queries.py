@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import bpe, order_minhash, packing, personal, quality, simhash, substrings
-from hirelens.llm.texts import read_documents
+from hirelens.llm import (
+    bpe, credentials, order_minhash, packing, pages, personal, quality, simhash, substrings)
+from hirelens.llm.texts import read_documents, read_labels
 
 
 def vocabulary_path() -> str:
@@ -19,8 +20,7 @@ def vocabulary_path() -> str:
 def judged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents pass the quality rules, and the counts that decide it."""
     docs = read_documents(spark, base_dir).select("doc_id", "text", "lang")
-    labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
-    return quality.judge(docs, labels, drop=("text",)).drop("lang")
+    return quality.judge(docs, read_labels(spark, base_dir), drop=("text",)).drop("lang")
 
 
 def edit_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,3 +63,19 @@ def substring_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-identical documents that each document belongs to."""
     return simhash.near_duplicate_groups(read_documents(spark, base_dir), shingle=3, max_distance=2)
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where secrets stand in every document, with counts and a digest of those that patterns find."""
+    base = ["assign", "access", "hex"]
+    count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
+    found = credentials.find_secrets(read_documents(spark, base_dir))
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in base],
+                        F.sha2(personal.listed(F.filter("found", lambda s: s.kind.isin(base))), 256)
+                        .alias("base_sha256"), personal.listed(F.col("found")).alias("spans"))
+
+
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = pages.extract_main_text(spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -20,6 +20,11 @@ def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The table of labelled documents: ``doc_id``, ``quality`` and ``toxic``."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the session's shared checkpoint folder and read it back.
 

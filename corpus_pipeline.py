@@ -8,7 +8,7 @@ return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm import credentials, packing, quality, simhash, substrings
@@ -18,7 +18,8 @@ from hirelens.llm.texts import read_documents, read_labels, store
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that fail the quality rules."""
-    return quality.judge(docs, read_labels(spark, folder)).where("kept").select(*docs.columns)
+    judged = quality.judge(held(docs, "doc_id", "text", "lang"), read_labels(spark, folder), drop=("text",))
+    return judged.where("kept").select("_row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,14 +31,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds; other texts stay as they are."""
-    cut = substrings.remove_duplicate_substrings(docs, width=50, keep=tuple(docs.columns))
-    return with_text(cut, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")), docs.columns)
+    cut = substrings.remove_duplicate_substrings(held(docs, "doc_id", "text"), width=50, keep=("_row",))
+    return with_text(cut, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("_row.text")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace passwords, keys and other secrets by a mark."""
-    found = credentials.find_secrets(docs, keep=tuple(docs.columns))
-    return with_text(found, F.when(F.size("found") > 0, credentials.redact("text")).otherwise(F.col("text")), docs.columns)
+    found = credentials.find_secrets(held(docs, "text"), keep=("_row",))
+    return with_text(found, F.when(F.size("found") > 0, credentials.redact("_row.text")).otherwise(F.col("_row.text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,12 +46,18 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack_documents(docs, vocabulary_path())
 
 
-def with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
-    """Replace the text, and its length where the table has one."""
-    changed = docs.withColumn("text", text)
-    if "n_chars" in columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*columns)
+def held(docs: DataFrame, *needed: str) -> DataFrame:
+    """The needed columns, and each row as it is in ``_row``, where no result can clash with it."""
+    return docs.select(*needed, F.struct(*docs.columns).alias("_row"))
+
+
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The rows in ``_row`` with another text, and its length where they have one."""
+    rows = docs.withColumn("_text", text).select("_row.*", "_text")
+    changed = rows.withColumn("text", F.col("_text")).drop("_text")
+    if "n_chars" in changed.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(rows.schema["n_chars"].dataType))
+    return changed
 
 
 STAGES = [

@@ -5,7 +5,7 @@ tokens are ordinary.  From a sample of each, a tree of their prefixes is built
 over classes of characters, and states whose continuations do not differ
 significantly are merged.  The result gives every string a likelihood.  A token
 is a secret by its format when credentials explain it much better than ordinary
-tokens do, at a cutoff that no ordinary token of the sample reaches.
+tokens do, at a cutoff that hardly any ordinary token reaches.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ FEWEST = 20
 # Error level of the test that keeps two states apart.
 DIFFERENCE = 0.05
 LEAST_SCORE = 6.0
+# Share of the ordinary sample that may pass the cutoff, as it can hold unmarked secrets.
+FALSE_ALARMS = 0.005
 FOUND = "found array<struct<start:int,end:int,kind:string,score:double>>"
 
 _CLASSES = {**dict.fromkeys("0123456789", "0"), **dict.fromkeys("abcdef", "a"),
@@ -135,7 +137,8 @@ class FormatScorer:
 
     def __init__(self, secrets: list[str], ordinary: list[str]):
         self.secrets, self.ordinary = FormatAutomaton(secrets), FormatAutomaton(ordinary)
-        self.cutoff = max([LEAST_SCORE, *map(self.score, ordinary)])
+        reached = sorted(map(self.score, ordinary), reverse=True)
+        self.cutoff = max([LEAST_SCORE, *reached[math.ceil(FALSE_ALARMS * len(reached)):][:1]])
 
     def score(self, value: str) -> float:
         return self.secrets.log_likelihood(value) - self.ordinary.log_likelihood(value)
@@ -157,7 +160,8 @@ def learn_formats(docs: DataFrame) -> FormatScorer | None:
         F.min("value").alias("value")).collect()
     secrets = sorted(r.value for r in rows if r.secret)
     special = re.compile(r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}")
-    ordinary = sorted({r.value for r in rows if not r.secret and not special.search(r.value)}.difference(secrets))
+    ordinary = sorted({r.value for r in rows if not (
+        r.secret or special.search(r.value) or _ASSIGNED.search(r.value))}.difference(secrets))
     return FormatScorer(secrets, ordinary) if len(secrets) >= FEWEST else None
 
 

@@ -29,30 +29,18 @@ def raw_block(body: str) -> str:
     return f"Response text: {body}\n{RULE}"
 
 
-def _items(body, n, elements):
-    try:
-        parsed = json.loads(body)
-        items = parsed.get("results") if isinstance(parsed, dict) else None
-    except (ValueError, TypeError):
-        items = None
-    if isinstance(items, list) and len(items) >= n and all(isinstance(i, dict) for i in items[:n]):
-        return items[:n]
-    return [json.loads(e) for e in list(elements)[:n]]
-
-
-def render_reply(body: str, outcome: str, n: int, elements) -> list:
-    blocks = [score_block(item) for item in _items(body, n, elements)] if n else []
+def render_reply(body: str, outcome: str, n: int) -> list:
+    blocks = [score_block(item) for item in json.loads(body)["results"][:n]] if n else []
     if outcome == "malformed":
         blocks.append(raw_block(body))
     return blocks
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def _render(body: pd.Series, outcome: pd.Series, n: pd.Series, elements: pd.Series) -> pd.Series:
-    return pd.Series([render_reply(b, o, int(k), e)
-                      for b, o, k, e in zip(body, outcome, n, elements)])
+def _render(body: pd.Series, outcome: pd.Series, n: pd.Series) -> pd.Series:
+    return pd.Series([render_reply(b, o, int(k)) for b, o, k in zip(body, outcome, n)])
 
 
-def reply_blocks(body: Column, outcome: Column, n_results: Column, results: Column) -> Column:
+def reply_blocks(body: Column, outcome: Column, n_results: Column) -> Column:
     """Array of text blocks for one reply: score blocks, then a raw block if malformed."""
-    return _render(body, outcome, n_results, results)
+    return _render(body, outcome, n_results)

@@ -1,6 +1,4 @@
-"""Parse and classify scorer replies with native JSON expressions.
-
-A reply body is classified without leaving the JVM:
+"""Parse and classify scorer replies, each body once.
 
 * ``ok``: ``results`` is an array of n >= 1 objects; it yields n score rows.
 * ``empty``: an object without ``results``, or ``results`` is [], {} or "".
@@ -8,95 +6,104 @@ A reply body is classified without leaving the JVM:
   number, a boolean, a non-empty string or object; or an array whose first
   non-object (null included) sits at position i, which yields i score rows.
 
-The JSON reader accepts bare NaN and Infinity and keeps the last of repeated
-keys.  Array elements come back as compact JSON text and are parsed again per
-field, so one odd element never hides the ones before it.
+Bodies are strict JSON that also allows bare NaN and Infinity and keeps the last
+of repeated keys.  Spark's own reader accepts single quotes and text after the
+end, and does not tell a string from an object inside an array, so parsing runs
+in Arrow batches.
 """
 
 from __future__ import annotations
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 OUTCOMES = ["ok", "empty", "malformed"]
 
-# A JSON number, or a string holding one, read as a double.
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-_NON_FINITE = ["NaN", "Infinity", "-Infinity"]
-
-
-def _is_object_text(e: Column) -> Column:
-    return (e.isNotNull() & e.startswith("{")
-            & F.from_json(e, "MAP<STRING,STRING>").isNotNull())
+# A string that counts as a number.
+_DECIMAL = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", re.ASCII)
+
+RESULT = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("score", T.DoubleType()),
+    T.StructField("confidence", T.DoubleType()), T.StructField("consistency", T.DoubleType()),
+    T.StructField("detailed_scoring", T.StringType())])
+PARTS = T.StructType([
+    T.StructField("outcome", T.StringType()), T.StructField("n_results", T.IntegerType()),
+    T.StructField("results", T.ArrayType(RESULT))])
+_ARROW_PARTS = pa.struct([("outcome", pa.string()), ("n_results", pa.int32()), ("results", pa.list_(pa.struct([
+    ("id", pa.string()), ("score", pa.float64()), ("confidence", pa.float64()), ("consistency", pa.float64()),
+    ("detailed_scoring", pa.string())])))])
+
+
+class WrittenNumber(float):
+    """A number with a fraction or exponent that remembers how it was written."""
+
+    def __new__(cls, text: str):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def number_value(value) -> float | None:
+    """A JSON number, or a string holding a decimal number; anything else is None."""
+    if isinstance(value, str) and _DECIMAL.fullmatch(value) or (
+            isinstance(value, (int, float)) and not isinstance(value, bool)):
+        try:
+            return float(value)
+        except OverflowError:
+            return float("inf") if value > 0 else float("-inf")
+    return None
+
+
+def _encodable(text: str) -> str:
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
+def result_fields(item: dict) -> dict:
+    """The score fields of one result object."""
+    name, detail = item.get("id"), item.get("detailed_scoring")
+    if name is not None and not isinstance(name, str):
+        name = name.text if isinstance(name, WrittenNumber) else json.dumps(name, separators=(",", ":"))
+    return {"id": None if name is None else _encodable(name),
+            **{key: number_value(item.get(key)) for key in ("score", "confidence", "consistency")},
+            "detailed_scoring": None if detail is None else json.dumps(detail, separators=(",", ":"))}
+
+
+def parse_reply(body: str | None) -> dict:
+    """Outcome, number of score rows and their fields for one reply body."""
+    malformed = {"outcome": "malformed", "n_results": 0, "results": []}
+    try:
+        top = json.loads(body, parse_float=WrittenNumber)
+    except (ValueError, TypeError, RecursionError):
+        return malformed
+    if not isinstance(top, dict):
+        return malformed
+    found = top.get("results", [])
+    if found in ([], {}, ""):
+        return {**malformed, "outcome": "empty"}
+    if not isinstance(found, list):
+        return malformed
+    n = next((i for i, item in enumerate(found) if not isinstance(item, dict)), len(found))
+    return {"outcome": "ok" if n == len(found) else "malformed", "n_results": n,
+            "results": [*map(result_fields, found[:n])]}
+
+
+@F.arrow_udf(PARTS)
+def _parse(bodies: pa.Array) -> pa.Array:
+    # Unlike pandas, Arrow keeps NaN apart from null.
+    return pa.array([*map(parse_reply, bodies.to_pylist())], _ARROW_PARTS)
 
 
 def reply_parts(body: Column) -> Column:
-    """Struct ``(outcome, n_results, results)`` for a reply body.
-
-    ``results`` holds the JSON text of the first ``n_results`` elements.
-    """
-    top = F.from_json(body, "MAP<STRING,STRING>")
-    has_results = F.coalesce(F.map_contains_key(top, F.lit("results")), F.lit(False))
-    raw = F.try_element_at(top, F.lit("results"))
-    arr = F.from_json(body, "results ARRAY<STRING>").getField("results")
-    obj = F.from_json(body, "results MAP<STRING,STRING>").getField("results")
-    first_bad = F.array_position(F.transform(arr, _is_object_text), F.lit(False))
-    is_array = top.isNotNull() & has_results & arr.isNotNull()
-    n_array = F.when(first_bad == 0, F.size(arr)).otherwise(first_bad - 1).cast("int")
-    outcome = (
-        F.when(top.isNull(), F.lit("malformed"))
-        .when(~has_results, F.lit("empty"))
-        .when(raw.isNull(), F.lit("malformed"))
-        .when(arr.isNotNull(),
-              F.when(F.size(arr) == 0, F.lit("empty"))
-              .when(first_bad == 0, F.lit("ok"))
-              .otherwise(F.lit("malformed")))
-        .when(obj.isNotNull(),
-              F.when(F.size(obj) == 0, F.lit("empty")).otherwise(F.lit("malformed")))
-        .when(raw == "", F.lit("empty"))
-        .otherwise(F.lit("malformed")))
-    n_results = F.when(is_array, n_array).otherwise(F.lit(0)).cast("int")
-    results = F.when(is_array & (n_array > 0), F.slice(arr, F.lit(1), n_array)) \
-        .otherwise(F.array().cast("array<string>"))
-    return F.struct(outcome.alias("outcome"), n_results.alias("n_results"),
-                    results.alias("results"))
-
-
-def number_value(raw: Column) -> Column:
-    """A JSON number, or a string holding a decimal number, as a double.
-
-    NaN and the infinities stay as they are; anything else is null.
-    """
-    trimmed = raw
-    return (F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
-            .when(trimmed.isin(*_NON_FINITE), trimmed.try_cast("double")))
-
-
-def result_fields(element: Column) -> Column:
-    """Struct of the score fields of one result element given as JSON text."""
-    m = F.from_json(element, "MAP<STRING,STRING>")
-
-    def get(k):
-        return F.try_element_at(m, F.lit(k))
-
-    detail_raw = get("detailed_scoring")
-    detail_variant = F.from_json(element, "detailed_scoring VARIANT").getField("detailed_scoring")
-    detail = (F.when(detail_raw.isNull(), F.lit(None).cast("string"))
-              .when(detail_variant.isNotNull()
-                    & (F.schema_of_variant(detail_variant) == "STRING"),
-                    F.to_json(detail_variant))
-              .otherwise(detail_raw))
-    return F.struct(
-        get("id").alias("id"),
-        number_value(get("score")).alias("score"),
-        number_value(get("confidence")).alias("confidence"),
-        number_value(get("consistency")).alias("consistency"),
-        detail.alias("detailed_scoring"),
-    )
+    """Struct ``(outcome, n_results, results)`` for a reply body."""
+    return _parse(body)
 
 
 def top_score(results: Column) -> Column:
     """Greatest score among result elements, ignoring null and NaN; null when none."""
-    scores = F.transform(results, lambda e: result_fields(e).getField("score"))
-    usable = F.filter(scores, lambda s: s.isNotNull() & ~F.isnan(s))
-    return F.array_max(usable)
+    scores = F.transform(results, lambda r: r.getField("score"))
+    return F.array_max(F.filter(scores, lambda s: s.isNotNull() & ~F.isnan(s)))

@@ -16,8 +16,9 @@ def _cells(name: str, df: DataFrame) -> DataFrame:
     for field in df.schema.fields:
         c = F.col(field.name)
         is_text = isinstance(field.dataType, T.StringType)
-        if isinstance(field.dataType, T.BinaryType):
-            value = F.base64(c)
+        if is_text or isinstance(field.dataType, T.BinaryType):
+            # Only a digest of texts and document bodies is shuffled.
+            value = F.sha2(c.cast("binary"), 256)
         else:
             value = c.cast("string")
         blank = (trim_whitespace(c) == "") if is_text else F.lit(False)

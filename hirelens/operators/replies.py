@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.render import reply_blocks
-from hirelens.functions.replies import reply_parts, result_fields, top_score
+from hirelens.functions.replies import reply_parts, top_score
 from hirelens.functions.time import utc_date, utc_month
 
 
 def classified(replies: DataFrame) -> DataFrame:
-    """Replies with ``outcome``, ``n_results`` and the kept result elements as JSON text."""
+    """Replies with ``outcome``, ``n_results`` and the fields of the kept result elements."""
     return (replies.withColumn("_r", reply_parts(F.col("body")))
                    .withColumn("outcome", F.col("_r.outcome"))
                    .withColumn("n_results", F.col("_r.n_results"))
@@ -30,7 +30,7 @@ def explode_match_scores(replies: DataFrame) -> DataFrame:
     """One row per result object, up to the first non-object element of each reply."""
     c = classified(replies).select("reply_id", "person_id", "job_id",
                                    F.posexplode("results").alias("pos", "_e"))
-    f = result_fields(F.col("_e"))
+    f = F.col("_e")
     return c.select("reply_id", F.col("pos").cast("int"), "person_id", "job_id",
                     f["id"].alias("id"), f["score"].alias("score"),
                     f["confidence"].alias("confidence"), f["consistency"].alias("consistency"),
@@ -44,7 +44,7 @@ def render_score_report(replies: DataFrame) -> DataFrame:
     ``n_results``.
     """
     c = classified(replies).where((F.col("n_results") > 0) | (F.col("outcome") == "malformed"))
-    blocks = reply_blocks(F.col("body"), F.col("outcome"), F.col("n_results"), F.col("results"))
+    blocks = reply_blocks(F.col("body"), F.col("outcome"), F.col("n_results"))
     return c.select("reply_id", F.posexplode(blocks).alias("seq", "block")) \
             .select("reply_id", F.col("seq").cast("int"), "block")
 

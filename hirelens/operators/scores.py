@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Parts that scores are ordered in.
+SCORE_RANGES = 128
+
+
 def scored_pairs(latest: DataFrame, best: DataFrame) -> DataFrame:
     """Pairs with a usable top score (not null, not NaN) and a known best status."""
     usable = latest.where(F.col("top_score").isNotNull() & ~F.isnan("top_score")) \
@@ -28,18 +32,25 @@ def score_by_outcome(pairs: DataFrame) -> DataFrame:
 def _auc_of(counts: DataFrame, group: list[str]) -> DataFrame:
     """AUC from per-score positive and negative counts, ties counting one half.
 
-    Rows are distinct (group, score) values, so the ordered window runs over
-    distinct scores, not over pairs.
+    Scores are split at ``SCORE_RANGES`` quantiles.  Negatives below a score are
+    those of lower ranges, added up per range, and those below it in its own, so
+    no task orders all scores of a group.
     """
-    w = Window.partitionBy(*group).orderBy("top_score") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    below = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    wins = F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * F.lit(0.5))
+    cuts = counts.agg(F.percentile_approx("top_score", [i / SCORE_RANGES for i in range(1, SCORE_RANGES)], 10_000)).first()[0]
+    cuts = F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<double>")
+    ranged = counts.withColumn("_range", F.size(F.filter(cuts, lambda cut: cut <= F.col("top_score"))))
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    lower = ranged.groupBy(*group, "_range").agg(F.sum("_neg").alias("_n")).select(
+        *group, "_range", F.coalesce(F.sum("_n").over(earlier(group, "_range")), F.lit(0)).alias("_neg_lower"))
+    inside = ranged.withColumn("_neg_inside", F.coalesce(
+        F.sum("_neg").over(earlier([*group, "_range"], "top_score")), F.lit(0)))
+    below = inside.join(lower, [*group, "_range"])
+    wins = F.col("_pos").cast("double") * (F.col("_neg_lower") + F.col("_neg_inside") + F.col("_neg") * F.lit(0.5))
     agg = below.groupBy(*group).agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
                                     F.sum(wins).alias("_wins"))
     return agg.select(*group, F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"),
                       F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                             F.col("_wins") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
+                             F.col("_wins") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
 def score_hire_auc(pairs: DataFrame) -> DataFrame:

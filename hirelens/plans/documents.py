@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 from hirelens.functions.text import normalize_cv_text
 
 FETCH_TIMEOUT_S = 60
+# Calls that one task makes, and documents that it holds before passing them on.
+CALLS_PER_TASK = 500
+ROWS_AT_A_TIME = 16
 
 FETCHED = T.StructType([
     T.StructField("url", T.StringType()),
@@ -58,6 +61,14 @@ def http_fetcher(timeout: float = FETCH_TIMEOUT_S) -> Callable[[str], tuple]:
     return fetch
 
 
+def spread_calls(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal rows out by the number of calls, as a few bytes may stand for hours of waiting."""
+    if not partitions:
+        least = rows.sparkSession.sparkContext.defaultParallelism
+        partitions = max(least, -(-rows.count() // CALLS_PER_TASK))
+    return rows.repartition(partitions)
+
+
 def fetch_documents(urls: DataFrame, fetcher_factory: Callable[[], Callable] | None = None,
                     partitions: int | None = None) -> DataFrame:
     """Download each distinct URL once; one row per URL with status, bytes or error.
@@ -67,18 +78,18 @@ def fetch_documents(urls: DataFrame, fetcher_factory: Callable[[], Callable] | N
     """
     factory = fetcher_factory or http_fetcher
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions)
+    distinct = spread_calls(distinct, partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = factory()
         for pdf in batches:
-            rows = []
-            for url in pdf["url"]:
-                status, ctype, body, error = fetch(url)
-                rows.append((url, datetime.datetime.now(datetime.timezone.utc), status, ctype, body, error))
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCHED.fields]).astype(
-                {"http_status": "Int32"})
+            for start in range(0, len(pdf), ROWS_AT_A_TIME):
+                rows = []
+                for url in pdf["url"][start:start + ROWS_AT_A_TIME]:
+                    status, ctype, body, error = fetch(url)
+                    rows.append((url, datetime.datetime.now(datetime.timezone.utc), status, ctype, body, error))
+                yield pd.DataFrame(rows, columns=[f.name for f in FETCHED.fields]).astype(
+                    {"http_status": "Int32"})
 
     return distinct.mapInPandas(run, FETCHED)
 
@@ -90,14 +101,21 @@ def utf8_extractor() -> Callable[[bytes, str | None], str]:
     return extract
 
 
+class PdfReaderMissing(Exception):
+    """A PDF came, but the library that reads them is not installed."""
+
+
 def pdf_or_text_extractor() -> Callable[[bytes, str | None], str]:
-    """PDF text through pdfminer when it is installed, else UTF-8 text."""
-    try:
-        from io import BytesIO
+    """PDF text through pdfminer, other documents as UTF-8 text.
 
+    Without pdfminer on the executors a PDF raises ``PdfReaderMissing``.
+    """
+    from io import BytesIO
+    try:
         from pdfminer.high_level import extract_text
     except ImportError:
-        return utf8_extractor()
+        def extract_text(file):
+            raise PdfReaderMissing
 
     def extract(body: bytes, content_type: str | None) -> str:
         if body[:5] == b"%PDF-":
@@ -113,7 +131,7 @@ def extract_documents(fetched: DataFrame, extractor_factory: Callable[[], Callab
     Extraction runs in Arrow batches on the executors; normalisation runs as
     native expressions afterwards.  Error messages never carry document text.
     """
-    factory = extractor_factory or utf8_extractor
+    factory = extractor_factory or pdf_or_text_extractor
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         extract = factory()

@@ -2,8 +2,9 @@
 
 A batch of new rows is summarised with the same aggregate as the full job,
 then merged into the stored table bucket by bucket; history is never
-recomputed.  Each batch carries an id recorded beside the table, so
-merging the same batch again changes nothing.
+recomputed.  A pair or link has few events, so their ids are kept beside the
+row and counted: an event that comes again, in the same batch or a later one,
+changes nothing, and a merge that broke off can simply be repeated.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.functions.status import best_status_key
-from hirelens.operators.cohort import best_status_per_pair
+from hirelens.functions.status import best_status_key, status_rank
+from hirelens.operators.cohort import keyed_submissions
 from hirelens.operators.cvs import extract_attempts
 from hirelens.operators.replies import reply_scores
 from hirelens.sources import stored
@@ -20,40 +21,54 @@ from hirelens.sources import stored
 PAIR = ["person_id", "job_id"]
 
 # Columns stored beside the visible ones, so later batches can break ties.
-CV_HIDDEN = ["_fetch_id"]
-REPLY_HIDDEN = ["_requested_at"]
+BEST_HIDDEN = ["_ids"]
+CV_HIDDEN = ["_fetch_id", "_ids"]
+REPLY_HIDDEN = ["_requested_at", "_ids", "_ok_ids"]
+
+
+def _all_ids(column: str):
+    """The distinct ids of several rows' lists."""
+    return F.array_distinct(F.flatten(F.collect_list(column)))
+
+
+def _number(ids: str):
+    return F.size(ids).cast("bigint")
 
 
 def best_status_summary(submissions: DataFrame) -> DataFrame:
     """Best status per pair with distinct events counted, as stored."""
-    return best_status_per_pair(submissions, distinct_events=True)
+    status = F.col("submission_type")
+    out = keyed_submissions(submissions).groupBy(*PAIR).agg(
+        F.min(best_status_key(status, status_rank(status))).alias("_b"), F.collect_set("submission_id").alias("_ids"))
+    return out.select(*PAIR, F.col("_b.status").alias("submission_type"), F.col("_b.rank").alias("status_rank"),
+                      _number("_ids").alias("n_rows"), "_ids")
 
 
 def _combine_best(stored_rows: DataFrame | None, updates: DataFrame) -> DataFrame:
     rows = updates if stored_rows is None else stored_rows.unionByName(updates)
     key = best_status_key(F.col("submission_type"), F.col("status_rank"))
-    out = rows.groupBy(*PAIR).agg(F.min(key).alias("_b"), F.sum("n_rows").alias("n_rows"))
+    out = rows.groupBy(*PAIR).agg(F.min(key).alias("_b"), _all_ids("_ids").alias("_ids"))
     return out.select(*PAIR, F.col("_b.status").alias("submission_type"),
-                      F.col("_b.rank").alias("status_rank"), F.col("n_rows").cast("bigint"))
+                      F.col("_b.rank").alias("status_rank"), _number("_ids").alias("n_rows"), "_ids")
 
 
 def cv_summary(cv_files: DataFrame) -> DataFrame:
     """Latest attempt per URL with its fetch id, as stored."""
     a = extract_attempts(cv_files)
     last = F.max_by(F.struct("text", "failed", "fetched_at", "fetch_id"), F.struct("fetched_at", "fetch_id"))
-    out = a.groupBy("url").agg(last.alias("_l"), F.count(F.lit(1)).alias("n_attempts"))
+    out = a.groupBy("url").agg(last.alias("_l"), F.collect_set("fetch_id").alias("_ids"))
     return out.select("url", F.col("_l.text").alias("text"), F.col("_l.failed").alias("failed"),
-                      "n_attempts", F.col("_l.fetched_at").alias("last_fetched_at"),
-                      F.col("_l.fetch_id").alias("_fetch_id"))
+                      _number("_ids").alias("n_attempts"), F.col("_l.fetched_at").alias("last_fetched_at"),
+                      F.col("_l.fetch_id").alias("_fetch_id"), "_ids")
 
 
 def _combine_cv(stored_rows: DataFrame | None, updates: DataFrame) -> DataFrame:
     rows = updates if stored_rows is None else stored_rows.unionByName(updates)
     last = F.max_by(F.struct("text", "failed", "last_fetched_at", "_fetch_id"),
                     F.struct("last_fetched_at", "_fetch_id"))
-    out = rows.groupBy("url").agg(last.alias("_l"), F.sum("n_attempts").alias("n_attempts"))
-    return out.select("url", "_l.text", "_l.failed", F.col("n_attempts").cast("bigint"),
-                      "_l.last_fetched_at", "_l._fetch_id")
+    out = rows.groupBy("url").agg(last.alias("_l"), _all_ids("_ids").alias("_ids"))
+    return out.select("url", "_l.text", "_l.failed", _number("_ids").alias("n_attempts"),
+                      "_l.last_fetched_at", "_l._fetch_id", "_ids")
 
 
 def reply_summary(replies: DataFrame) -> DataFrame:
@@ -61,46 +76,42 @@ def reply_summary(replies: DataFrame) -> DataFrame:
     scored = reply_scores(replies)
     last = F.max_by(F.struct("reply_id", "outcome", "n_results", "top_score", "requested_at"),
                     F.struct("requested_at", "reply_id"))
-    out = scored.groupBy(*PAIR).agg(last.alias("_l"), F.count(F.lit(1)).alias("n_calls"),
-                                    F.count(F.when(F.col("outcome") == "ok", True)).alias("n_ok"))
+    out = scored.groupBy(*PAIR).agg(
+        last.alias("_l"), F.collect_set("reply_id").alias("_ids"),
+        F.collect_set(F.when(F.col("outcome") == "ok", F.col("reply_id"))).alias("_ok_ids"))
     return out.select(*PAIR, "_l.reply_id", "_l.outcome", "_l.n_results", "_l.top_score",
-                      "n_calls", "n_ok", F.col("_l.requested_at").alias("_requested_at"))
+                      _number("_ids").alias("n_calls"), _number("_ok_ids").alias("n_ok"),
+                      F.col("_l.requested_at").alias("_requested_at"), "_ids", "_ok_ids")
 
 
 def _combine_reply(stored_rows: DataFrame | None, updates: DataFrame) -> DataFrame:
     rows = updates if stored_rows is None else stored_rows.unionByName(updates)
     last = F.max_by(F.struct("reply_id", "outcome", "n_results", "top_score", "_requested_at"),
                     F.struct("_requested_at", "reply_id"))
-    out = rows.groupBy(*PAIR).agg(last.alias("_l"), F.sum("n_calls").alias("n_calls"),
-                                  F.sum("n_ok").alias("n_ok"))
+    out = rows.groupBy(*PAIR).agg(last.alias("_l"), _all_ids("_ids").alias("_ids"),
+                                  _all_ids("_ok_ids").alias("_ok_ids"))
     return out.select(*PAIR, "_l.reply_id", "_l.outcome", "_l.n_results", "_l.top_score",
-                      F.col("n_calls").cast("bigint"), F.col("n_ok").cast("bigint"), "_l._requested_at")
-
-
-def _merge(spark, path, summary, keys, combine, batch_id):
-    if stored.batch_applied(spark, path, batch_id):
-        return
-    stored.update_stored(spark, path, summary, keys, combine)
-    stored.mark_batch(spark, path, batch_id)
+                      _number("_ids").alias("n_calls"), _number("_ok_ids").alias("n_ok"), "_l._requested_at",
+                      "_ids", "_ok_ids")
 
 
-def merge_best_status(spark: SparkSession, path: str, batch: DataFrame, batch_id: str) -> None:
+def merge_best_status(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Fold a batch of status events into the stored best-status table."""
-    _merge(spark, path, best_status_summary(batch), PAIR, _combine_best, batch_id)
+    stored.update_stored(spark, path, best_status_summary(batch), PAIR, _combine_best)
 
 
-def merge_latest_cv(spark: SparkSession, path: str, batch: DataFrame, batch_id: str) -> None:
+def merge_latest_cv(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Fold a batch of download attempts into the stored per-URL text table."""
-    _merge(spark, path, cv_summary(batch), ["url"], _combine_cv, batch_id)
+    stored.update_stored(spark, path, cv_summary(batch), ["url"], _combine_cv)
 
 
-def merge_latest_reply(spark: SparkSession, path: str, batch: DataFrame, batch_id: str) -> None:
+def merge_latest_reply(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Fold a batch of scoring replies into the stored per-pair latest-reply table."""
-    _merge(spark, path, reply_summary(batch), PAIR, _combine_reply, batch_id)
+    stored.update_stored(spark, path, reply_summary(batch), PAIR, _combine_reply)
 
 
 def read_best_status(spark: SparkSession, path: str) -> DataFrame:
-    return stored.read_stored(spark, path)
+    return stored.read_stored(spark, path).drop(*BEST_HIDDEN)
 
 
 def read_latest_cv(spark: SparkSession, path: str) -> DataFrame:

@@ -144,15 +144,25 @@ def score_and_report(spark: SparkSession, base_dir: str, enriched_path: str | No
 
 def full_run(spark: SparkSession, base_dir: str, out_dir: str | None = None,
              fetcher_factory: Callable | None = None, extractor_factory: Callable | None = None,
-             transport_factory: Callable | None = None, partitions: int | None = None) -> DataFrame:
-    """Prepare the cohort, fetch and extract CVs, score every pair and write the score log."""
+             transport_factory: Callable | None = None, partitions: int | None = None,
+             k: int | None = None) -> DataFrame:
+    """Prepare the cohort, fetch and extract CVs, score every pair and write the score log.
+
+    ``k`` keeps only the pairs that got furthest; by default the whole cohort is scored.
+    """
     out = _out(spark, out_dir, "full_run")
     records = prepare_cohort(spark, base_dir, out)
-    urls = records.select(F.col("cv_url").alias("url")).where(F.col("url") != "")
-    fetched = _stage(fetch_documents(urls, fetcher_factory, partitions), f"{out}/documents")
+    if k is not None:
+        top = reports.top_k_cohort(spark, base_dir, k).select("person_id", "job_id")
+        records = _stage(records.join(top, ["person_id", "job_id"], "left_semi"), f"{out}/top")
+    # Records hold cleaned links; downloads need them as stored.
+    links = tb.people(spark, base_dir).where(F.col("cv_url") != "").select(
+        F.col("id").alias("person_id"), F.col("cv_url").alias("url"))
+    wanted = links.join(records.select("person_id").distinct(), "person_id", "left_semi")
+    fetched = _stage(fetch_documents(wanted, fetcher_factory, partitions), f"{out}/documents")
     texts = _stage(extract_documents(fetched, extractor_factory), f"{out}/texts")
-    enriched = records.join(texts.select(F.col("url").alias("cv_url"), F.col("text").alias("cvtext"),
-                                         F.col("error").alias("cv_error")), "cv_url", "left")
+    by_person = wanted.join(texts, "url").select("person_id", F.col("text").alias("cvtext"))
+    enriched = records.join(by_person, "person_id", "left")
     enriched_path = f"{out}/enriched"
     write_records(enriched.select(*PREPARED_RECORD_FIELDS, "cvtext"), enriched_path)
     return score_and_report(spark, base_dir, enriched_path, out, transport_factory, partitions)

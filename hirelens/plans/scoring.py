@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelens.plans.documents import spread_calls
+
 DEFAULT_ENDPOINT = "http://localhost:8080/match"
 REQUEST_TIMEOUT_S = 60
 
@@ -59,9 +61,7 @@ def send_requests(requests: DataFrame, transport_factory: Callable[[], Callable]
     Store the result before branching on it, so no pair is sent twice.
     """
     factory = transport_factory or http_transport
-    rows = requests.select("person_id", "job_id", "request")
-    if partitions:
-        rows = rows.repartition(partitions)
+    rows = spread_calls(requests.select("person_id", "job_id", "request"), partitions)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = factory()

@@ -75,17 +75,10 @@ def replace_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str
     def combine(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
         if stored is None:
             return updates
-        kept = stored.join(updates.select(*keys), keys, "left_anti")
+        # Null is a key like any other.
+        changed = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        same = [stored[k].eqNullSafe(changed[f"_new_{k}"]) for k in keys]
+        kept = stored.join(changed, same, "left_anti")
         return kept.unionByName(updates)
 
     update_stored(spark, path, rows, keys, combine, buckets)
-
-
-def batch_applied(spark: SparkSession, path: str, batch_id: str) -> bool:
-    """Whether ``batch_id`` was already merged into the table at ``path``."""
-    return path_exists(spark, f"{path}/_merged_batches/batch={batch_id}")
-
-
-def mark_batch(spark: SparkSession, path: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], "batch string").write.mode("overwrite") \
-         .parquet(f"{path}/_merged_batches/batch={batch_id}")

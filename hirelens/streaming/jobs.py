@@ -12,8 +12,6 @@ losing or double-counting events:
 * the clean event table is a file sink, which commits each batch exactly once.
 
 Exact de-duplication keeps every seen id in state (RocksDB keeps it off-heap).
-Passing ``dedupe_watermark`` bounds that state at the cost of dropping replays
-that arrive later than the watermark.
 """
 
 from __future__ import annotations
@@ -49,11 +47,8 @@ def reply_stream(spark, path, max_files_per_trigger=None) -> DataFrame:
     return read_stream(spark, path, MATCH_REPLIES, max_files_per_trigger)
 
 
-def distinct_event_stream(events: DataFrame, dedupe_watermark: str | None = None) -> DataFrame:
+def distinct_event_stream(events: DataFrame) -> DataFrame:
     """Each submission id once, across batches and restarts."""
-    if dedupe_watermark:
-        return (events.withWatermark("loaded_at", dedupe_watermark)
-                      .dropDuplicatesWithinWatermark(["submission_id"]))
     return events.dropDuplicates(["submission_id"])
 
 
@@ -69,10 +64,9 @@ def _upsert_sink(updates: DataFrame, table_path: str, keys: list[str], checkpoin
     return writer.start()
 
 
-def best_status_updates(events: DataFrame, ranks: dict | None = None,
-                        dedupe_watermark: str | None = None) -> DataFrame:
+def best_status_updates(events: DataFrame, ranks: dict | None = None) -> DataFrame:
     """Running best status per pair, with distinct events counted."""
-    distinct = keyed_submissions(distinct_event_stream(events, dedupe_watermark))
+    distinct = keyed_submissions(distinct_event_stream(events))
     typ = F.col("submission_type")
     agg = distinct.groupBy(*PAIR).agg(F.min(best_status_key(typ, status_rank(typ, ranks))).alias("_b"),
                                       F.count(F.lit(1)).alias("n_rows"))
@@ -112,10 +106,9 @@ def run_cohort(events: DataFrame, jobs: DataFrame, people: DataFrame, table_path
                         available_now)
 
 
-def run_dedupe(events: DataFrame, out_path: str, checkpoint: str, available_now: bool = True,
-               dedupe_watermark: str | None = None) -> StreamingQuery:
+def run_dedupe(events: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each submission id once to the clean event table at ``out_path``."""
-    writer = (distinct_event_stream(events, dedupe_watermark)
+    writer = (distinct_event_stream(events)
               .select(*[f.name for f in SUBMISSIONS.fields])
               .writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
@@ -123,9 +116,9 @@ def run_dedupe(events: DataFrame, out_path: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def daily_status_updates(events: DataFrame, dedupe_watermark: str | None = None) -> DataFrame:
+def daily_status_updates(events: DataFrame) -> DataFrame:
     """Running counts per UTC day and status; late events still count."""
-    distinct = distinct_event_stream(events, dedupe_watermark).where(F.col("submitted_at").isNotNull())
+    distinct = distinct_event_stream(events).where(F.col("submitted_at").isNotNull())
     return (distinct.groupBy(utc_date(F.col("submitted_at")).alias("day"), "submission_type")
             .agg(F.count(F.lit(1)).alias("n_events"),
                  F.count(F.when(is_late(), True)).alias("n_late")))

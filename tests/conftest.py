@@ -1,21 +1,14 @@
-"""Shared fixtures: one local session, the test table folders and a DuckDB oracle."""
+"""Shared fixtures: one local session and the test table folders."""
 
 from __future__ import annotations
 
-import datetime
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from hirelens.session import build_session
 
-TABLE_NAMES = ["submissions", "jobs", "people", "cv_files", "match_replies"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -47,49 +40,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return f"{data_root()}/odd"
-
-
-def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLE_NAMES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, decimal.Decimal):
-        v = float(v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 9)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(records, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=repr)
-
-
-def assert_same(spark_df, sql: str, base_dir: str, columns=None):
-    """The Spark result and the DuckDB SQL give the same multiset of rows."""
-    columns = columns or spark_df.columns
-    got = rows_of([r.asDict() for r in spark_df.collect()], columns)
-    cur = duck(base_dir).execute(sql)
-    names = [d[0] for d in cur.description]
-    want = rows_of([dict(zip(names, r)) for r in cur.fetchall()], columns)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

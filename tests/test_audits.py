@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same
+from duckdb_rows import assert_same
 from hirelens.operators import funnel, submissions as sb
 from hirelens.plans import reports
 
@@ -27,7 +27,7 @@ def test_against_sql(spark, sf001, odd_dir, name, sql):
 
 
 def test_distinct_candidates_within_tolerance(spark, sf001):
-    from conftest import duck
+    from duckdb_rows import duck
     got = {r.job_id: (r.n_candidates, r.n_rows)
            for r in reports.distinct_candidates_per_job_approx(spark, sf001).collect()}
     exact = dict(((j, (n, rows)) for j, n, rows in duck(sf001).execute(
@@ -46,7 +46,7 @@ def test_ingest_is_idempotent(spark, sf001, tmp_path):
     again, quarantine = split_ingest(clean)
     assert quarantine.count() == 0
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, clean.collect()))
-    from conftest import duck
+    from duckdb_rows import duck
     n = duck(sf001).execute("SELECT count(DISTINCT submission_id) FROM submissions "
                             "WHERE person_id IS NOT NULL AND job_id IS NOT NULL").fetchone()[0]
     assert clean.count() == n

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from duckdb_rows import assert_same
 from hirelens.functions.status import REJECT_FIRST_RANKS
 from hirelens.operators import cohort
 from hirelens.sources import tables as tb

@@ -2,7 +2,7 @@
 
 import datetime
 
-from conftest import assert_same
+from duckdb_rows import assert_same
 from hirelens.operators import cvs
 from hirelens.plans import reports
 

@@ -3,7 +3,7 @@
 import datetime
 import json
 
-from conftest import assert_same
+from duckdb_rows import assert_same
 from hirelens.operators import submissions as sb
 from hirelens.operators.replies import classify_match_replies, reply_retry_backlog
 from hirelens.plans import reports

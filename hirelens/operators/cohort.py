@@ -31,8 +31,8 @@ def best_status_per_pair(submissions: DataFrame, ranks: dict | None = None,
                          distinct_events: bool = False) -> DataFrame:
     """One row per (person_id, job_id): best status, its rank and the pair's row count.
 
-    A hash aggregate with map-side partial minimums, so only one small row per
-    pair and map task crosses the shuffle.  ``distinct_events`` counts distinct
+    An aggregate with map-side partial minimums, so only one small row per pair
+    and map task crosses the shuffle; each map task sorts its rows for it.  ``distinct_events`` counts distinct
     submission ids instead of rows, so that replayed loads count once.
     """
     rank = status_rank(F.col("submission_type"), ranks)

@@ -29,7 +29,7 @@ def score_by_outcome(pairs: DataFrame) -> DataFrame:
                  F.max(s).alias("max_score")))
 
 
-def _auc_of(counts: DataFrame, group: list[str]) -> DataFrame:
+def auc_by_group(counts: DataFrame, group: list[str]) -> DataFrame:
     """AUC from per-score positive and negative counts, ties counting one half.
 
     Scores are split at ``SCORE_RANGES`` quantiles.  Negatives below a score are
@@ -61,8 +61,8 @@ def score_hire_auc(pairs: DataFrame) -> DataFrame:
             F.count(F.when(~F.col("_hired"), True)).alias("_neg")]
     per_job = labelled.groupBy("job_id", "top_score").agg(*sums)
     overall = labelled.groupBy("top_score").agg(*sums).withColumn("_all", F.lit(1))
-    return _auc_of(per_job, ["job_id"]).unionByName(
-        _auc_of(overall, ["_all"]).select(F.lit(None).cast("bigint").alias("job_id"),
+    return auc_by_group(per_job, ["job_id"]).unionByName(
+        auc_by_group(overall, ["_all"]).select(F.lit(None).cast("bigint").alias("job_id"),
                                           "n_pos", "n_neg", "auc"))
 
 

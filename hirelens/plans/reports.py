@@ -1,7 +1,8 @@
 """Report jobs: each reads the tables under ``base_dir`` and returns one result.
 
 These are the entry points a scheduler calls; every function takes
-``(spark, base_dir)`` and returns a lazy DataFrame over the whole tables.
+``(spark, base_dir)`` and returns a DataFrame over the whole tables.  Those that
+number rows or compare with overall means run a first pass at once.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelens.functions.status import REJECT_FIRST_RANKS
 from hirelens.operators import cohort as co
 from hirelens.operators import cvs, funnel, jobs as jb, profile, replies as rp
+from hirelens.operators import score_reviews as sr
 from hirelens.operators import scores as sc
 from hirelens.operators import submissions as sb
 from hirelens.plans.records import prepare_cohort as _prepare
@@ -249,6 +251,23 @@ def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.score_calibration(_scored_pairs(spark, base_dir))
 
 
+def score_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sr.score_drift_by_month(tb.match_replies(spark, base_dir), best_status_per_pair(spark, base_dir))
+
+
+def score_repeatability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sr.score_repeatability(tb.match_replies(spark, base_dir))
+
+
+def hires_ranked_below_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sr.hires_ranked_below_rejects(_scored_pairs(spark, base_dir), pair_status_history(spark, base_dir))
+
+
+def subscore_hire_separation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sr.subscore_hire_separation(tb.match_replies(spark, base_dir), latest_reply_per_pair(spark, base_dir),
+                                       best_status_per_pair(spark, base_dir))
+
+
 def top_candidates_per_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.top_candidates_per_job(rp.latest_reply_per_pair(tb.match_replies(spark, base_dir)),
                                      co.best_status_per_pair(tb.submissions(spark, base_dir)))

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from hirelens.llm import credentials, packing, quality, simhash, substrings
 from hirelens.llm.queries import vocabulary_path
-from hirelens.llm.texts import read_documents, read_labels, store
+from hirelens.llm.texts import or_empty, read_documents, read_labels, store
+
+# Stands for a missing id; the largest of all, so that documents with an id come first.
+NO_ID = (1 << 63) - 1
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -23,10 +26,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = simhash.near_duplicate_groups(docs, shingle=3, max_distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of every group of near copies.
+
+    Documents without an id come last.  Different texts under one id are
+    documents of their own; of equal rows one stays.
+    """
+    rows = held(docs, "text").select(
+        F.coalesce("_row.doc_id", F.lit(NO_ID)).alias("doc_id"), "text",
+        F.xxhash64(or_empty("text")).alias("version"), "_row")
+    groups = simhash.near_duplicate_groups(rows, shingle=3, max_distance=2, keep=("version",))
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "version")).alias("first")).select("first.*")
+    kept = rows.drop("text").join(first, ["doc_id", "version"], "left_semi")
+    return kept.dropDuplicates(["doc_id", "version"]).select("_row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -62,7 +62,8 @@ def substring_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-identical documents that each document belongs to."""
-    return simhash.near_duplicate_groups(read_documents(spark, base_dir), shingle=3, max_distance=2)
+    groups = simhash.near_duplicate_groups(read_documents(spark, base_dir), shingle=3, max_distance=2)
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,16 +49,16 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint``, as a signed long, of every text; null counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int = 3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns and ``fingerprint``, as a signed long, of every text; null counts as empty."""
     def make():
         def work(texts: list[str]) -> list:
             made = np.array([fingerprint(text, shingle) for text in texts], np.uint64)
             return [made.view(np.int64).tolist()]
         return work
 
-    filled = docs.select("doc_id", or_empty("text").alias("text"))
-    return map_values(filled, ["doc_id"], "text", "fingerprint long", make)
+    filled = docs.select(*keep, or_empty("text").alias("_text"))
+    return map_values(filled, [*keep], "_text", "fingerprint long", make)
 
 
 class VantagePointTree:
@@ -152,15 +152,18 @@ def near_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     return links
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 2,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
     """Group texts whose fingerprints are linked by steps of ``max_distance`` bits or fewer.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id``, the smallest id in the group.  Texts of fewer words than a
-    shingle hash as a whole; null, empty and blank texts have fingerprint zero
-    and are linked like others.  Other columns are ignored.
+    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits), ``component_id``,
+    the smallest id in the group, ``component``, a number that no other group
+    has, and the columns named in ``keep``.  Texts of fewer words than a shingle
+    hash as a whole; null, empty and blank texts have fingerprint zero and are
+    linked like others.  A group without any id has a null ``component_id``.
+    Other columns are ignored.
     """
-    marked = store(fingerprints(docs, shingle), "simhash")
+    marked = store(fingerprints(docs, shingle, ("doc_id", *keep)), "simhash")
     first = store(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"),
                                                     F.count(F.lit(1)).alias("copies")), "simhash-first")
     reached = connected_components(near_links(first.select("fingerprint"), max_distance))
@@ -168,7 +171,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     known = known.where("copies > 1 or component is not null").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     least = known.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = known.join(least, "component").select("fingerprint", "component_id")
+    groups = known.join(least, "component").select("fingerprint", "component_id", "component")
     return marked.join(groups, "fingerprint", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        F.coalesce("component_id", "doc_id").alias("component_id"))
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component", F.col("fingerprint")).alias("component"), *keep)

@@ -28,3 +28,14 @@ def test_stages_keep_the_columns_and_clean_documents(spark, tmp_path):
     for i in range(30):
         ids = b"".join(bytes(p.ids) for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start))
         assert ids == encoder(vocabulary_path()).encode_bytes(clean[i]) + np.uint32(1).tobytes()
+
+
+def test_one_of_each_group_stays_whatever_its_id(spark):
+    # Made-up documents: a copy without an id, two texts without ids, two texts under one id, a repeated row.
+    text = lambda name: " ".join(f"{name}{k}" for k in range(40))
+    rows = [(1, text("a")), (None, text("a")), (None, text("b")), (None, text("c")),
+            (2, text("d")), (2, text("e")), (3, text("f")), (3, text("f")), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    want = [(1, text("a")), (None, text("b")), (None, text("c")), (2, text("d")), (2, text("e")), (3, text("f")), (4, None)]
+    assert sorted(map(tuple, kept), key=repr) == sorted(want, key=repr)

@@ -42,8 +42,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds; other texts stay as they are."""
-    cut = substrings.remove_duplicate_substrings(held(docs, "doc_id", "text"), width=50, keep=("_row",))
-    return with_text(cut, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("_row.text")))
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("_others")
+    cut = substrings.remove_duplicate_substrings(
+        docs.select("doc_id", "text", others), width=50, keep=("text", "_others"))
+    row = F.struct(*["text" if c == "text" else F.col("_others")[c].alias(c) for c in docs.columns])
+    return with_text(cut.withColumn("_row", row), F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -110,11 +110,12 @@ def remove_duplicate_substrings(docs: DataFrame, width: int = 50,
     texts = docs.select("doc_id", filled.alias("text"), F.xxhash64(filled).alias("version"))
     factors = duplicate_windows(texts, width).groupBy(*KEY).agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
-    whole = docs.select("doc_id", filled.alias("_text"), F.xxhash64(filled).alias("version"),
-                        F.struct(*keep).alias("_row"))
+    # Each text crosses the shuffle once, also where it is among the kept columns.
+    whole = docs.select("doc_id", F.xxhash64(filled).alias("version"),
+                        F.struct(*dict.fromkeys([*keep, "text"])).alias("_row"))
     joined = whole.join(factors, KEY, "left").select(
         *[F.col("_row")[c].alias(c) for c in keep],
-        F.struct(F.col("_text").alias("text"), "starts", "counts").alias("_words"))
+        F.struct(or_empty("_row.text").alias("text"), "starts", "counts").alias("_words"))
 
     def make():
         def work(values: list[dict]) -> list:

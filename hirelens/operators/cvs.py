@@ -95,13 +95,12 @@ def cv_fetch_worklist(cohort: DataFrame, people: DataFrame, attempts: DataFrame)
 
 
 def duplicate_cv_texts(latest: DataFrame) -> DataFrame:
-    """Distinct non-empty current texts held by two or more URLs."""
+    """Distinct non-empty current texts held by two or more URLs; only digests of texts are shuffled."""
     usable = latest.where(~F.col("failed") & (F.col("text") != ""))
-    return (usable.groupBy("text")
+    return (usable.groupBy(F.sha2("text", 256).alias("_digest"), F.length("text").alias("text_length"))
             .agg(F.count(F.lit(1)).alias("n_urls"), F.collect_list("url").alias("_urls"))
             .where(F.col("n_urls") >= 2)
-            .select(F.length("text").alias("text_length"), "n_urls",
-                    F.sort_array("_urls").alias("urls")))
+            .select("text_length", "n_urls", F.sort_array("_urls").alias("urls")))
 
 
 def cv_text_by_clean_url(attempts: DataFrame) -> DataFrame:

@@ -112,12 +112,16 @@ def cv_text_by_clean_url(attempts: DataFrame) -> DataFrame:
 
 
 def enrich_cv_text(records: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Records with the text of the latest download of their link; see ``attach_cv_text``."""
+    return attach_cv_text(records, cv_text_by_clean_url(attempts))
+
+
+def attach_cv_text(records: DataFrame, by_url: DataFrame) -> DataFrame:
     """Records with ``cv_status`` and ``cvtext``; every record is kept.
 
     ``no_url`` for a null or '' link, ``not_fetched`` when no attempt matches
     the cleaned link, else ``ok`` or ``failed`` by the latest attempt.
     """
-    by_url = cv_text_by_clean_url(attempts)
     joined = records.join(by_url, "cv_url", "left")
     url = F.col("cv_url")
     status = (F.when(url.isNull() | (url == ""), "no_url")

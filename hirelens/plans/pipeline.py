@@ -33,10 +33,14 @@ def _out(spark, out_dir, name):
     return out_dir or run_folder(spark, name)
 
 
-def prepare_cohort(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every cohort pair's request-ready record as JSON records and return them."""
+def prepare_cohort(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                   k: int | None = None, ranks: dict | None = None) -> DataFrame:
+    """Write every cohort pair's request-ready record as JSON records and return them.
+
+    ``k`` keeps only the pairs that got furthest, by the status order ``ranks``.
+    """
     out = _out(spark, out_dir, "prepare_cohort")
-    write_records(reports.prepared_records(spark, base_dir), f"{out}/records")
+    write_records(reports.prepared_records(spark, base_dir, k, ranks), f"{out}/records")
     return read_records(spark, f"{out}/records", PREPARED_RECORD)
 
 
@@ -74,8 +78,9 @@ def enrich_cv_text(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """
     out = _out(spark, out_dir, "enrich_cv_text")
     records = prepare_cohort(spark, base_dir, out)
-    enriched = _stage(cvs.enrich_cv_text(records, stored_attempts(spark, base_dir, out)),
-                      f"{out}/enriched_stage")
+    # Stored first, so that adaptive execution can split the records of a link that many people share.
+    by_url = _stage(cvs.cv_text_by_clean_url(stored_attempts(spark, base_dir, out)), f"{out}/cv_text_by_url")
+    enriched = _stage(cvs.attach_cv_text(records, by_url), f"{out}/enriched_stage")
     write_records(enriched.select(*[f.name for f in ENRICHED_RECORD.fields]), f"{out}/enriched")
     (enriched.where(F.col("cv_status").isin("failed", "not_fetched"))
              .select("person_id", "job_id", "cv_url", "cv_status")
@@ -113,10 +118,11 @@ def _send_and_store(enriched: DataFrame, out: str, transport_factory, partitions
 
 
 def score_pairs(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                transport_factory: Callable | None = None, partitions: int | None = None) -> DataFrame:
-    """Send one request per enriched cohort pair and store status, body and errors."""
+                transport_factory: Callable | None = None, partitions: int | None = None,
+                k: int | None = None, ranks: dict | None = None) -> DataFrame:
+    """Send one request per enriched cohort pair, or the top ``k``, and store status, body and errors."""
     out = _out(spark, out_dir, "score_pairs")
-    enriched = _stage(reports.enriched_records(spark, base_dir), f"{out}/enriched")
+    enriched = _stage(reports.enriched_records(spark, base_dir, k, ranks), f"{out}/enriched")
     return _send_and_store(enriched, out, transport_factory, partitions)
 
 
@@ -145,16 +151,14 @@ def score_and_report(spark: SparkSession, base_dir: str, enriched_path: str | No
 def full_run(spark: SparkSession, base_dir: str, out_dir: str | None = None,
              fetcher_factory: Callable | None = None, extractor_factory: Callable | None = None,
              transport_factory: Callable | None = None, partitions: int | None = None,
-             k: int | None = None) -> DataFrame:
+             k: int | None = None, ranks: dict | None = None) -> DataFrame:
     """Prepare the cohort, fetch and extract CVs, score every pair and write the score log.
 
-    ``k`` keeps only the pairs that got furthest; by default the whole cohort is scored.
+    ``k`` keeps only the pairs that got furthest, by the status order ``ranks``;
+    by default the whole cohort is scored.
     """
     out = _out(spark, out_dir, "full_run")
-    records = prepare_cohort(spark, base_dir, out)
-    if k is not None:
-        top = reports.top_k_cohort(spark, base_dir, k).select("person_id", "job_id")
-        records = _stage(records.join(top, ["person_id", "job_id"], "left_semi"), f"{out}/top")
+    records = prepare_cohort(spark, base_dir, out, k, ranks)
     # Records hold cleaned links; downloads need them as stored.
     links = tb.people(spark, base_dir).where(F.col("cv_url") != "").select(
         F.col("id").alias("person_id"), F.col("cv_url").alias("url"))

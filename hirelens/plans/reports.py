@@ -99,9 +99,9 @@ def cohort_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return co.cohort_keys(*_three(spark, base_dir))
 
 
-def top_k_cohort(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
-    """The K pairs that got furthest among technical jobs with a CV on file."""
-    return co.top_k_cohort(*_three(spark, base_dir), k=k)
+def top_k_cohort(spark: SparkSession, base_dir: str, k: int = TOP_K, ranks: dict | None = None) -> DataFrame:
+    """The K pairs that got furthest among technical jobs with a CV on file; ``ranks`` orders the statuses."""
+    return co.top_k_cohort(*_three(spark, base_dir), k=k, ranks=ranks)
 
 
 def reprioritized_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,9 +109,14 @@ def reprioritized_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return co.cohort_keys(*_three(spark, base_dir), ranks=REJECT_FIRST_RANKS)
 
 
-def prepared_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The request-ready record of every cohort pair, not yet stored."""
-    return _prepare(*_three(spark, base_dir))
+def prepared_records(spark: SparkSession, base_dir: str, k: int | None = None,
+                     ranks: dict | None = None) -> DataFrame:
+    """The request-ready record of every cohort pair, or of the top ``k``, not yet stored."""
+    records = _prepare(*_three(spark, base_dir))
+    if k is None:
+        return records
+    top = top_k_cohort(spark, base_dir, k, ranks).select("person_id", "job_id")
+    return records.join(top, ["person_id", "job_id"], "left_semi")
 
 
 # -- job postings ------------------------------------------------------------
@@ -181,9 +186,10 @@ def duplicate_cv_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cvs.duplicate_cv_texts(latest_cv_per_url(spark, base_dir))
 
 
-def enriched_records(spark: SparkSession, base_dir: str) -> DataFrame:
+def enriched_records(spark: SparkSession, base_dir: str, k: int | None = None,
+                     ranks: dict | None = None) -> DataFrame:
     """Prepared records with CV status and text from the download log, not yet stored."""
-    return cvs.enrich_cv_text(prepared_records(spark, base_dir),
+    return cvs.enrich_cv_text(prepared_records(spark, base_dir, k, ranks),
                               cvs.extract_attempts(tb.cv_files(spark, base_dir)))
 
 

@@ -6,7 +6,8 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from hirelens.plans import pipeline
+from hirelens.functions.status import REJECT_FIRST_RANKS
+from hirelens.plans import pipeline, reports
 from hirelens.plans.documents import extract_documents, fetch_documents
 from hirelens.plans.scoring import as_reply_log, send_requests
 from hirelens.operators.replies import classify_match_replies
@@ -27,7 +28,6 @@ def _rows(df):
 def test_prepared_records_round_trip(spark, sf001, tmp_path):
     out = str(tmp_path / "records")
     back = pipeline.prepare_cohort(spark, sf001, out)
-    from hirelens.plans import reports
     assert _rows(back) == _rows(reports.prepared_records(spark, sf001))
     n = back.count()
     again = pipeline.prepare_cohort(spark, sf001, out)      # a rerun replaces, never appends
@@ -136,3 +136,11 @@ def test_score_and_report_with_made_up_scorer(spark, sf0001, tmp_path):
     assert scores.count() == n_pairs
     report = spark.read.text(f"{out}/report")
     assert report.count() > 0
+
+
+def test_only_the_top_pairs_are_scored(spark, sf0001, tmp_path):
+    for name, ranks in (("plain", None), ("reject_first", REJECT_FIRST_RANKS)):
+        sent = pipeline.score_pairs(spark, sf0001, str(tmp_path / name), fake_transport, k=7, ranks=ranks)
+        top = reports.top_k_cohort(spark, sf0001, 7, ranks)
+        assert _rows(sent.select("person_id", "job_id")) == _rows(top.select("person_id", "job_id"))
+        assert sent.count() == 7

@@ -147,21 +147,21 @@ class FormatScorer:
 def learn_formats(docs: DataFrame) -> FormatScorer | None:
     """Fit a scorer on at most ``SAMPLE`` distinct values of each label; None with too few credentials.
 
-    The sample takes one value from each of ``SAMPLE`` ranges of hashes, so it
-    covers all texts and stays the same however they are partitioned.
+    The sample takes one value from each of ``SAMPLE`` ranges of hashes, the
+    least by another hash.  Every value has the same chance, however many there
+    are, and the sample stays the same however they are partitioned.
     """
     labelled = lambda pattern, group, secret: F.transform(
         F.regexp_extract_all("text", F.lit(pattern), F.lit(group)),
         lambda value: F.struct(F.lit(secret).alias("secret"), value.alias("value")))
     values = docs.select(or_empty("text").alias("text")).select(F.inline(F.concat(
         labelled(ASSIGNED, 1, True), labelled(TOKEN, 0, False)))).where(
-        F.length("value").between(12, LONGEST))
+        F.length("value").between(12, LONGEST)).where(
+        F.col("secret") | ~F.col("value").rlike(rf"[0-9a-f]{{16}}|AKIA[A-Z0-9]{{14}}|{ASSIGNED}"))
     rows = values.groupBy("secret", F.pmod(F.xxhash64("value"), F.lit(SAMPLE)).alias("part")).agg(
-        F.min("value").alias("value")).collect()
+        F.min_by("value", F.xxhash64("value", F.lit(1))).alias("value")).collect()
     secrets = sorted(r.value for r in rows if r.secret)
-    special = re.compile(r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}")
-    ordinary = sorted({r.value for r in rows if not (
-        r.secret or special.search(r.value) or _ASSIGNED.search(r.value))}.difference(secrets))
+    ordinary = sorted({r.value for r in rows if not r.secret}.difference(secrets))
     return FormatScorer(secrets, ordinary) if len(secrets) >= FEWEST else None
 
 

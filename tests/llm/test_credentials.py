@@ -5,6 +5,7 @@ import re
 
 from small_tables import documents, made_up_texts, no_documents
 
+from hirelens.llm import credentials
 from hirelens.llm.credentials import FormatScorer, find_secrets, redact
 
 rng = random.Random(5)
@@ -50,5 +51,15 @@ def test_unmarked_secrets_are_found_by_their_format_and_cut(spark):
     assert all("token=" not in rows[i].cut and rows[i].cut.count("[secret]") == 1 for i in range(200))
 
 
+def test_samples_keep_their_mix_in_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(credentials, "FormatScorer", lambda secrets, ordinary: (secrets, ordinary))
+    for size in (300, 3000):
+        texts = [" ".join([make("0123456789", 14), *(make(LETTERS, 14) for _ in range(9)),
+                           f"token: {make('AZ', 1)}{make(LETTERS, 15)} token: {make('xyz', 16)}"]) for _ in range(size)]
+        secrets, ordinary = credentials.learn_formats(documents(spark, texts))
+        assert 0.85 < sum(value[0] in LETTERS for value in ordinary) / len(ordinary) < 0.95
+        assert 0.35 < sum(value[0] in LETTERS for value in secrets) / len(secrets) < 0.65
+
+
 def test_empty_table(spark):
     assert find_secrets(no_documents(spark)).count() == 0

@@ -51,7 +51,7 @@ def index_blocks(docs: DataFrame, width: int) -> DataFrame:
 
 def boundary_windows(docs: DataFrame, parts: DataFrame, width: int) -> DataFrame:
     """Both hashes of every window in the listed blocks: ``KEY``, ``start, first, second``."""
-    listed = parts.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows")).alias("parts"))
+    listed = parts.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows")).alias("parts"))
     joined = docs.join(listed, KEY).select(*KEY, F.struct("text", "parts").alias("value"))
 
     def make():
@@ -83,10 +83,11 @@ def duplicate_windows(docs: DataFrame, width: int) -> DataFrame:
     shared = store(indexed.join(common, "anchor"), "shared-blocks")
     first = shared.groupBy("anchor", "digest").agg(
         F.min(F.struct(*KEY, "start", "windows")).alias("first"))
-    whole = (shared.join(first, ["anchor", "digest"]).where("first.doc_id < doc_id")
-             .select(*KEY, "start", "windows"))
+    placed = shared.join(first, ["anchor", "digest"])
+    whole = placed.where("first.doc_id < doc_id").select(*KEY, "start", "windows")
     several = first.groupBy("anchor").count().where("count > 1").select("anchor")
-    parts = first.join(several, "anchor").select("first.*")
+    # A text may hold a block many times; each can contain part of an earlier passage.
+    parts = placed.where("first.doc_id = doc_id").join(several, "anchor").select(*KEY, "start", "windows")
     windows = boundary_windows(docs, parts, width)
     earliest = windows.groupBy("first", "second").agg(F.min("doc_id").alias("earliest"))
     partly = (windows.join(earliest, ["first", "second"]).where("earliest < doc_id")

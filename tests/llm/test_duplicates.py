@@ -81,6 +81,18 @@ def test_cut_passages_equal_all_windows(spark, width):
     assert [rows[i] for i in range(len(texts))] == plain_cut(texts, width)
 
 
+def test_passages_go_from_every_repeat_within_a_text(spark):
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    earlier = f"{run('a', 70)} {run('p', 75)} {run('b', 70)}"
+    once = f"{run('x', 90)} {run('p', 75)} {run('y', 90)}"
+    texts = [earlier, f"{once} {once} {once}"]
+    rows = substrings.remove_duplicate_substrings(documents(spark, texts)).collect()
+    assert [(r.n_words, r.n_removed, r.kept) for r in sorted(rows, key=lambda r: r.doc_id)] == plain_cut(texts, 50)
+    docs = spark.createDataFrame([(0, earlier), (1, once), (1, once + " end")], "doc_id long, text string")
+    rows = substrings.remove_duplicate_substrings(docs).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in rows) == [(0, 0), (1, 75), (1, 75)]
+
+
 def test_repeated_and_missing_ids(spark):
     """Texts that share an id never cut each other; a text without an id is left alone."""
     passage = " ".join(f"w{i}" for i in range(60))

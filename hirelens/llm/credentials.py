@@ -177,8 +177,8 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFr
     """Return the ``keep`` columns and ``found``, the secrets in each whole text.
 
     ``found`` holds ``start`` and ``end`` in characters, end exclusive, ``kind``
-    and ``score``, by start and then kind as listed in ``KINDS``.  Tokens that a
-    pattern has found are not listed again for their format.  A null text has
+    and ``score``, by start and then kind as listed in ``KINDS``.  Tokens that one
+    pattern covers whole are not listed again for their format.  A null text has
     none; rows may repeat, and other columns are ignored.
     """
     scorer = learn_formats(docs)
@@ -196,10 +196,10 @@ def find_secrets(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFr
                 known, reach = sorted(ends.items()), 0
                 place = 0
                 for start, end, token in tokens:
-                    while place < len(known) and known[place][0] < end:
+                    while place < len(known) and known[place][0] <= start:
                         reach = max(reach, known[place][1])
                         place += 1
-                    if reach <= start and (score := scorer.score(token)) > scorer.cutoff:
+                    if reach < end and (score := scorer.score(token)) > scorer.cutoff:
                         found.append((start, 3, end, score))
             return [{"start": s, "end": e, "kind": KINDS[k], "score": score} for s, k, e, score in sorted(found)]
         return lambda texts: [[spans(text) for text in texts]]

@@ -51,6 +51,16 @@ def test_unmarked_secrets_are_found_by_their_format_and_cut(spark):
     assert all("token=" not in rows[i].cut and rows[i].cut.count("[secret]") == 1 for i in range(200))
 
 
+def test_secrets_that_patterns_find_in_part_are_cut_whole(spark):
+    secret = lambda: f"{make(LETTERS, 3)}_{make(LETTERS.upper() + '0123456789', 20)}"
+    texts = [f"{make(LETTERS, 14)} token={secret()} {make(LETTERS, 15)}" for _ in range(200)]
+    loose = f"{secret()}{make(HEX, 16)}{make(LETTERS.upper(), 6)}"
+    found = find_secrets(documents(spark, texts + [f"see {loose} there"]), keep=("doc_id", "text"))
+    row = found.withColumn("cut", redact("text")).where("doc_id = 200").first()
+    assert [s.kind for s in row.found] == ["format", "hex"]
+    assert row.cut == "see [secret] there"
+
+
 def test_samples_keep_their_mix_in_large_tables(spark, monkeypatch):
     monkeypatch.setattr(credentials, "FormatScorer", lambda secrets, ordinary: (secrets, ordinary))
     for size in (300, 3000):

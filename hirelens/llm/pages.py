@@ -9,7 +9,8 @@ Blocks at places of low importance are dropped, besides those whose elements or
 classes say what they are: menus, forms, adverts, comments and the like.
 
 The trees are counts per place, so a host with a third of all pages is added up
-like any other before anything is shuffled.
+like any other before it is joined.  Copies of a page count once, or they would
+make its own text look like a repeated branch.
 """
 
 from __future__ import annotations
@@ -146,14 +147,14 @@ def _number(*parts: str) -> int:
 
 
 BLOCKS = ("_blocks array<struct<place:long,article:boolean,text:string>>, "
-          "_seen array<struct<place:long,around:long,feature:long,layout:long>>")
+          "_seen array<struct<place:long,around:long,feature:long,layout:long>>, _content long")
 
 
 def parse_pages(pages: DataFrame, html: str = "html") -> DataFrame:
-    """Add to each page its host and blocks, and once per place and text what the trees count."""
+    """Add to each page its host, blocks and their hash, and once per place and text what the trees count."""
     def make():
         def work(values: list[str]) -> list:
-            blocks, seen = [], []
+            blocks, seen, contents = [], [], []
             for value in values:
                 found = PageParser().parse(value)
                 layout: dict[str, list[str]] = {}
@@ -163,7 +164,8 @@ def parse_pages(pages: DataFrame, html: str = "html") -> DataFrame:
                 blocks.append([{"place": _number(p), "article": article, "text": text} for p, _, article, text in found])
                 seen.append([{"place": _number(p), "around": _number(a), "feature": _number(t), "layout": shapes[a]}
                              for p, a, t in dict.fromkeys((p, a, t) for p, a, _, t in found)])
-            return [blocks, seen]
+                contents.append(_number(*[part for path, _, _, text in found for part in (path, text)]))
+            return [blocks, seen, contents]
         return work
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1),
@@ -175,8 +177,9 @@ def parse_pages(pages: DataFrame, html: str = "html") -> DataFrame:
 def unimportant_places(parsed: DataFrame) -> DataFrame:
     """``_host`` and ``_low``, the places of the host's tree whose blocks carry little information."""
     seen = parsed.select("_host", F.inline("_seen"))
-    # How many pages show a text at a place, or a layout around it; null stands for any.
-    rows = parsed.select("_host", F.explode(F.array_distinct(F.flatten(F.transform("_seen", lambda s: F.array(
+    different = parsed.select("_host", "_content", "_seen").dropDuplicates(["_host", "_content"])
+    # How many different pages show a text at a place, or a layout around it; null stands for any.
+    rows = different.select("_host", F.explode(F.array_distinct(F.flatten(F.transform("_seen", lambda s: F.array(
         F.struct(s.place.alias("place"), F.lit(None).cast("long").alias("feature")),
         F.struct(s.place.alias("place"), s.feature.alias("feature")),
         F.struct(s.around.alias("place"), F.lit(None).cast("long").alias("feature")),
@@ -207,5 +210,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     low = store(unimportant_places(parsed), "style-trees")
     blocks = F.filter("_blocks", lambda b: ~F.coalesce(F.array_contains("_low", b.place), F.lit(False)))
     article = F.filter(blocks, lambda b: b.article)
-    return parsed.drop("_seen").join(low, "_host", "left").select("page_id", "url", F.array_join(F.transform(
+    return parsed.drop("_seen", "_content").join(low, "_host", "left").select("page_id", "url", F.array_join(F.transform(
         F.when(F.exists("_blocks", lambda b: b.article), article).otherwise(blocks), lambda b: b.text), "\n\n").alias("text"))

@@ -38,6 +38,12 @@ def test_copies_of_an_article_stay(spark):
     assert all(r.text == f"{line(r.page_id % 9)}\n\n{line(r.page_id % 9, 30)}" for r in rows)
 
 
+def test_a_page_stored_many_times_keeps_its_text(spark):
+    page = lambda i: (f"http://d.example/{i}", f"<div><h1>{line(1)}</h1><p>{line(2, 30)}</p></div>")
+    rows = extract_main_text(table(spark, [page(i) for i in range(40)])).collect()
+    assert [r.text for r in rows] == [f"{line(1)}\n\n{line(2, 30)}"] * 40
+
+
 def test_odd_pages(spark):
     pages = [None, "", "  ", "plain text", "<p", "<<<>>>", "<!-- open", "</p></div>x", "<p>" * 3000 + "deep", "<div>" * 500 + "a"]
     rows = {r.page_id: r.text for r in extract_main_text(table(spark, [(None, p) for p in pages])).collect()}

@@ -38,11 +38,17 @@ SKIPPED = set("nav footer aside form button select dialog menu head object canva
 # Elements that end a paragraph, or an element of their own kind, left open before them.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
-# An element with one of these words in its class or id is no part of the text.
+# An element with one of these names as a whole class or id is no part of the text.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|login|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|popup|promo\w*|related|"
-    r"replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?:^|\s)(?:ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notices?|notification|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|signup|"
+    r"social|sponsor\w*|subscribe|toolbar|widget|ads?[_-](?:banner|box|container|slot|unit|wrapper)|"
+    r"comments?[_-](?:area|form|list|section)|(?:cookies?|consent|gdpr)[_-](?:banner|bar|consent|message|notice|popup)|"
+    r"disqus[_-]thread|newsletter[_-](?:form|signup)|related[_-](?:articles|links|posts|stories)|"
+    r"(?:main|site)[_-](?:footer|menu|nav|navigation)|(?:share|social)[_-](?:bar|buttons|icons|links)|widget[_-]area)"
+    r"(?:$|\s)", re.I)
+# These name the top of a site, but inside an article its headline.
+TOP = re.compile(r"(?:^|\s)(?:banner|header|masthead|site[_-]header)(?:$|\s)", re.I)
 MARKED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""")
@@ -51,12 +57,20 @@ _SPACE = re.compile(r"\s+")
 
 
 class PageParser:
-    """Splits a page into blocks: path, path around it, whether inside an article, and text."""
+    """Splits a page into blocks: path, path around it, whether inside an article, and text.
+
+    Some pages stand as a whole in a form or an element with a misleading class.
+    So articles in such elements are held back, and count if the page has no
+    other article and less text elsewhere.
+    """
 
     def __init__(self):
-        self.stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
-        self.parts: list[str] = []
+        # Path, name, whether skipped, whether inside an article, and where its blocks go;
+        # None where an article inside a skipped element is skipped too.
         self.blocks: list[tuple[str, str, bool, str]] = []
+        self.held: list[tuple[str, str, bool, str]] = []
+        self.stack: list[tuple[str, str, bool, bool, list | None]] = [("", "", False, False, self.blocks)]
+        self.parts: list[str] = []
 
     def parse(self, html: str) -> list[tuple[str, str, bool, str]]:
         place, size = 0, len(html)
@@ -70,6 +84,9 @@ class PageParser:
                 break
             place = self._markup(html, start)
         self._end_block()
+        size = lambda blocks: sum(len(text) for *_, text in blocks)
+        if not any(article for _, _, article, _ in self.blocks) and size(self.held) > size(self.blocks):
+            self.blocks += self.held
         return self.blocks
 
     def _markup(self, html: str, start: int) -> int:
@@ -110,15 +127,21 @@ class PageParser:
             self._close(CLOSES.get(name, {"p"}), within={"table", "ul", "ol", "dl", "div", "article", "section", "blockquote"})
         if name in VOID:
             return
-        path, _, skipped, article = self.stack[-1]
-        scope = name in ("article", "main") or found.get("role", "").lower() in ("article", "main")
-        skipped = skipped or name in SKIPPED or "hidden" in found or (
-            found.get("role", "").lower() in MARKED_ROLES) or (name == "header" and not article) or (
-            name not in ("html", "body", "article", "main") and bool(MARKED.search(marks)))
+        path, _, skipped, article, target = self.stack[-1]
+        role = found.get("role", "").lower()
+        scope = name in ("article", "main") or role in ("article", "main")
+        if "hidden" in found or name in SKIPPED and name != "form":
+            skipped, target = True, None
+        elif skipped and scope and target is not None:
+            skipped = False
+        elif not skipped and (name == "form" or role in MARKED_ROLES or (name == "header" and not article) or (
+                name not in ("html", "body") and not scope and bool(
+                    MARKED.search(marks) or not article and TOP.search(marks)))):
+            skipped, target = True, None if article else self.held
         inner = f"{path}/{name}.{found.get('class', '')}" if name not in INLINE else path
         if skipped and name in INLINE:
             self._end_block()
-        self.stack.append((inner, name, skipped, article or scope))
+        self.stack.append((inner, name, skipped, article or scope, target))
 
     def _close(self, names: set[str], within: set[str] = frozenset()) -> None:
         """End the innermost open element among ``names``, unless one of ``within`` encloses it."""
@@ -136,8 +159,8 @@ class PageParser:
         if self.parts:
             text = _SPACE.sub(" ", unescape("".join(self.parts))).strip()
             if text:
-                path, _, _, article = self.stack[-1]
-                self.blocks.append((path, path.rpartition("/")[0], article, text))
+                path, _, _, article, target = self.stack[-1]
+                target.append((path, path.rpartition("/")[0], article, text))
             self.parts = []
 
 

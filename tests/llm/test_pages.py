@@ -25,6 +25,17 @@ def test_article_without_its_surroundings(spark):
     assert rows[0].text.split("\n\n") == ["Caf\xe9 &amp; more", "First part.", "Second part <ok> 1 < 2", "one", "two", "Last."]
 
 
+def test_articles_in_elements_with_misleading_classes(spark):
+    article = "<article><header class='entry-header'><h1>Title</h1></header><p>First part.</p></article>"
+    comments = "<div id=comments><article class=comment><p>A long answer to what the first part says</p></article></div>"
+    pages = [f"<div class='content has-sidebar'>{article}</div>", f"<div class=no-sidebar>{article}{comments}</div>",
+             f"<div class=sidebar>{article}</div><p>Imprint</p>", f"<form id=all><div>{article}</div></form>",
+             f"<form><main><h1>Title</h1><p>First part.</p>{comments}</main></form>",
+             "<div class=story-header><h1>Title</h1></div><p>First part.</p><div class=related><article>More</article></div>"]
+    rows = extract_main_text(table(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)])).collect()
+    assert {r.page_id: r.text for r in rows} == dict.fromkeys(range(len(pages)), "Title\n\nFirst part.")
+
+
 def test_repeated_branches_of_a_site_go(spark):
     page = lambda i: (f"http://b.example/{i}", f"<div class=x1><p>Read our daily letter</p></div><div class=x2><p>{line(i)}</p>"
                       f"<p>{line(i + 100)}</p></div><div class=x3>All rights reserved</div>")

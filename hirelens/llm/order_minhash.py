@@ -1,6 +1,8 @@
 """Order MinHash fingerprints: likeness of texts that falls with their edit distance.
 
-A text's k-mers are runs of ``GRAM`` words, long words counting as several.  The
+A text's k-mers are runs of ``GRAM`` words.  Longer runs without white space, as
+in Chinese or Thai, are read as overlapping pieces of four characters, so that an
+insertion changes only the pieces around it.  The
 occurrences of a k-mer are numbered, so repeats count.  Each of ``SIGNATURES``
 hash functions picks the two smallest numbered k-mers, which stay in the order
 that they have in the text, and the pair is hashed.  Two texts share a hash if
@@ -21,7 +23,10 @@ from pyspark.sql import functions as F
 from hirelens.llm.texts import or_empty, store
 from hirelens.operators.ordering import with_order_seq
 
-WORD_PART = r"[^\x20\x09-\x0D]{1,16}"
+_SIGN = r"[^\x20\x09-\x0D]"
+_WORD = rf"(?<!{_SIGN}){_SIGN}{{1,16}}+(?!{_SIGN})"
+# A word of up to 16 characters, or the piece that begins at each character of a longer run.
+WORD_PART = rf"(?=({_WORD}|{_SIGN}{{1,4}}))(?:{_WORD}|{_SIGN})"
 GRAM = 2
 SIGNATURE_BITS = 5
 SIGNATURES = 1 << SIGNATURE_BITS
@@ -46,7 +51,7 @@ def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     grams = F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(parts) - GRAM, F.lit(0))),
         lambda i: _placed(F.xxhash64(*[F.get(parts, i + j) for j in range(GRAM)]), i))
-    split = df.select(*columns, F.regexp_extract_all(text, F.lit(WORD_PART), F.lit(0)).alias("_parts"))
+    split = df.select(*columns, F.regexp_extract_all(text, F.lit(WORD_PART), F.lit(1)).alias("_parts"))
     entries, size = F.col("_entries"), F.size("_entries")
     sorted_grams = split.select(*columns, F.sort_array(grams).alias("_entries"))
 

@@ -1,6 +1,7 @@
 """Order MinHash on edited texts, and the editing against plain Python."""
 
 import hashlib
+import random
 
 from small_tables import documents, made_up_texts, no_documents
 
@@ -40,6 +41,18 @@ def test_likeness_follows_edits_and_order(spark):
     assert rows[6].mark != rows[7].mark
 
 
+def test_an_insertion_hardly_changes_a_text_without_spaces(spark):
+    rng = random.Random(2)
+    # Made-up text: random Chinese characters.
+    write = lambda: "".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(800))
+    text = write()
+    rows = with_fingerprint(documents(spark, [text, text[:3] + "x" + text[3:], write()]), "text", "mark")
+    marks = {r.doc_id: r.mark for r in rows.select("doc_id", "mark").collect()}
+    pairs = spark.createDataFrame([(i, marks[0], marks[i]) for i in marks], "i long, a string, b string")
+    near = {r[0]: r[1] for r in pairs.select("i", likeness("a", "b")).collect()}
+    assert near[0] == 1 and near[1] > 0.8 and near[2] < 0.1
+
+
 def test_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (1, "x y z"), (1, "x y z")], "doc_id long, text string")
     assert compare_with_edits(docs).count() == 3

@@ -1,11 +1,10 @@
-"""Duplicate passages by relative Lempel-Ziv parsing against an index of reference blocks.
-
-Every text is parsed relative to the texts with smaller ids.  The reference is
-indexed by content-defined blocks (see ``windows``): a repeated passage has the
-same blocks wherever it stands.  Blocks found whole in an earlier text join into
-long factors.  Where a factor ends, its boundary lies inside a block that agrees
-with an earlier one only in part; those blocks are compared window by window, so
-that each factor reaches its exact end.  A factor holds ``width`` words at least.
+"""Duplicate passages by matching hashes of content-defined blocks and word windows.
+
+Every text is compared with the texts that have smaller ids.  A repeated passage
+has the same blocks (see ``windows``) wherever it stands, but for its two ends.
+Those lie inside blocks that agree with an earlier one only in part; such blocks
+are compared window by window, so that each passage is found to its exact end.
+A window holds ``width`` words.
 
 Only hashes are grouped, as smallest ids, so a passage that a third of all
 texts share costs no more than any other.

@@ -1,0 +1,29 @@
+"""Joins whose common keys are shared out, so that no task gets all rows of one key."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more than this part of all rows is split; so there are fewer such keys than its inverse.
+LARGEST_PART = 1 / 1000
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table`` on the column ``key``, whatever part of the rows one key holds.
+
+    The rows of a crowded key are dealt into shares by their column
+    ``spread_by``, and each share gets its own copy of the key's rows in
+    ``table``.  All copies together number under two for every
+    ``LARGEST_PART``.  ``rows`` is read twice, so it should be a stored table.
+    ``how`` is ``inner`` or ``left``.
+    """
+    most = max(1.0, rows.count() * LARGEST_PART)
+    crowded = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(
+        key, F.ceil(F.col("_n") / most).cast("int").alias("_shares"))
+    share = F.pmod(F.xxhash64(spread_by), F.coalesce("_shares", F.lit(1))).cast("int")
+    shares = F.explode(F.sequence(F.lit(0), F.coalesce("_shares", F.lit(1)) - 1))
+    # Broadcasts a key and a number for each crowded key, of which there are under 1 / LARGEST_PART.
+    dealt = rows.join(F.broadcast(crowded), key, "left").withColumn("_share", share).drop("_shares")
+    copied = table.join(F.broadcast(crowded), key, "left").withColumn("_share", shares).drop("_shares")
+    return dealt.join(copied, [key, "_share"], how).drop("_share")

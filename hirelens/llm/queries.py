@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm import (
-    bpe, credentials, order_minhash, packing, pages, personal, quality, simhash, substrings)
+    bpe, credentials, filter_audit, order_minhash, packing, pages, personal, quality, simhash, substrings)
 from hirelens.llm.texts import read_documents, read_labels
 
 
@@ -80,3 +80,8 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = pages.extract_main_text(spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five filters removes per language, in every order in which they can be applied."""
+    return filter_audit.audit_filters(read_documents(spark, base_dir), read_labels(spark, base_dir))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm import (
-    bpe, credentials, filter_audit, order_minhash, packing, pages, personal, quality, simhash, substrings)
+    bpe, credentials, filter_audit, minmax, order_minhash, packing, pages, personal, quality, simhash,
+    substrings)
 from hirelens.llm.texts import read_documents, read_labels
 
 
@@ -85,3 +86,8 @@ def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each of five filters removes per language, in every order in which they can be applied."""
     return filter_audit.audit_filters(read_documents(spark, base_dir), read_labels(spark, base_dir))
+
+
+def alike_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of documents with at least 80 % of their word pairs in common that each belongs to."""
+    return minmax.near_duplicate_groups(read_documents(spark, base_dir), percent=80)

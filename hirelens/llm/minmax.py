@@ -8,8 +8,7 @@ other copies.
 
 Not all pairs that meet are compared.  First every text is compared with one
 other, the one that comes first in most of its buckets, which joins most of a large
-group.  Then only texts that still lie in different groups are compared: each
-one in the smaller group with all of the larger one.
+group.  Then only texts that still lie in different groups are compared.
 """
 
 from __future__ import annotations
@@ -118,25 +117,29 @@ def links_to_first(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def links_between_groups(met: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between texts of different groups that meet in some bucket.
 
-    ``groups`` has a row ``node, component`` for each linked text.  Every text
-    of the smaller group is compared with all texts of the larger one.
+    ``groups`` has a row ``node, component`` for each linked text.  A bucket's
+    texts outside its largest group are compared with all texts of that group,
+    and with those of the other groups in the bucket.
     """
-    grouped = sets.select("node").join(groups, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"))
+    grouped = store(sets.select("node").join(groups, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")), "minmax-groups")
     sizes = grouped.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    placed = spread_join(store(grouped, "minmax-groups"), sizes, "component", "node").select(
-        "node", F.struct("size", "component").alias("group"))
-    placed = store(met.join(placed, "node"), "minmax-placed")
-    present = placed.select("bucket", F.col("group").alias("larger")).distinct()
-    largest = present.groupBy("bucket").agg(F.max("larger").alias("largest"))
-    smaller = store(spread_join(placed, largest, "bucket", "node").where("group < largest").select(
-        "bucket", "node", "group"), "minmax-smaller")
-    asks = spread_join(smaller, present, "bucket", "node").where("group < larger").select(
-        "node", F.col("larger.component").alias("component")).distinct()
-    asking = asks.join(sets, "node")
+    ranked = spread_join(grouped, sizes, "component", "node").select("node", F.struct("size", "component").alias("group"))
+    placed = store(met.join(ranked, "node"), "minmax-placed")
+    largest = placed.groupBy("bucket").agg(F.max("group").alias("largest"))
+    outside = store(spread_join(placed, largest, "bucket", "node").where("group < largest"), "minmax-outside")
+
+    asking = outside.select("node", F.col("largest.component").alias("component")).distinct().join(sets, "node")
     members = store(others(sets, "node").join(grouped, "node").drop("node"), "minmax-members")
-    return spread_join(members, asking, "component", "other_node").where(alike(percent)).select(
-        F.col("node").alias("a"), F.col("other_node").alias("b"))
+    with_largest = spread_join(members, asking, "component", "other_node").where(alike(percent))
+
+    several = outside.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where(
+        "least < most").select("bucket")
+    rest = store(outside.join(several, "bucket").select("bucket", "node", "group").join(sets, "node"), "minmax-rest")
+    peers = others(rest, "bucket", F.col("group").alias("other_group"))
+    with_peers = spread_join(rest, peers, "bucket", "node").where((F.col("group") < F.col("other_group")) & alike(percent))
+    ends = F.col("node").alias("a"), F.col("other_node").alias("b")
+    return with_largest.select(*ends).union(with_peers.select(*ends))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hirelens.functions.replies import encodable
+
 RULE = "-" * 40
 FIELDS = [("ID", "id"), ("Score", "score"), ("Confidence", "confidence"),
           ("Consistency", "consistency"), ("Detailed Scoring", "detailed_scoring")]
@@ -33,7 +35,7 @@ def render_reply(body: str, outcome: str, n: int) -> list:
     blocks = [score_block(item) for item in json.loads(body)["results"][:n]] if n else []
     if outcome == "malformed":
         blocks.append(raw_block(body))
-    return blocks
+    return [*map(encodable, blocks)]
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))

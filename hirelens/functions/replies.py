@@ -59,7 +59,8 @@ def number_value(value) -> float | None:
     return None
 
 
-def _encodable(text: str) -> str:
+def encodable(text: str) -> str:
+    """The text with lone surrogates, which UTF-8 cannot hold, replaced by question marks."""
     return text.encode("utf-8", "replace").decode("utf-8")
 
 
@@ -68,7 +69,7 @@ def result_fields(item: dict) -> dict:
     name, detail = item.get("id"), item.get("detailed_scoring")
     if name is not None and not isinstance(name, str):
         name = name.text if isinstance(name, WrittenNumber) else json.dumps(name, separators=(",", ":"))
-    return {"id": None if name is None else _encodable(name),
+    return {"id": None if name is None else encodable(name),
             **{key: number_value(item.get(key)) for key in ("score", "confidence", "consistency")},
             "detailed_scoring": None if detail is None else json.dumps(detail, separators=(",", ":"))}
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.render import reply_blocks
 from hirelens.functions.replies import reply_parts, top_score
 from hirelens.functions.time import utc_date, utc_month
+from hirelens.operators.joins import as_of_join
 
 
 def classified(replies: DataFrame) -> DataFrame:
@@ -67,6 +68,30 @@ def latest_reply_per_pair(replies: DataFrame) -> DataFrame:
                       F.col("_l.top_score").alias("top_score"), "n_calls", "n_ok")
 
 
+def scored_at(replies: DataFrame) -> DataFrame:
+    """When each pair was last called, for pairs whose latest reply is ok."""
+    latest = F.max_by(F.struct("outcome", "requested_at"), F.struct("requested_at", "reply_id"))
+    return (classified(replies).groupBy("person_id", "job_id").agg(latest.alias("_l")).where("_l.outcome = 'ok'")
+            .select("person_id", "job_id", F.col("_l.requested_at").alias("scored_at")))
+
+
+def stale_scores(scored: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Scored pairs whose job, candidate or CV changed after ``scored_at``, with a flag for each.
+
+    ``scored`` has the pair, ``scored_at``, its cleaned ``cv_url`` and the times
+    ``job_updated_at`` and ``person_updated_at``; ``downloads`` has ``cv_url, fetched_at,
+    fetch_id, digest`` of each successful one.  A CV changed if the newest text came
+    later and is not the one known when the pair was scored.
+    """
+    known = as_of_join(scored, downloads, "cv_url", "scored_at", [F.col("fetched_at"), F.col("fetch_id")], "person_id")
+    later = lambda time: F.coalesce(F.col(time) > F.col("scored_at"), F.lit(False))
+    other_text = ~F.col("before.digest").eqNullSafe(F.col("newest.digest"))
+    return known.select(
+        "person_id", "job_id", "scored_at", later("job_updated_at").alias("job_changed"),
+        later("person_updated_at").alias("person_changed"),
+        (later("newest.fetched_at") & other_text).alias("cv_changed")).where("job_changed or person_changed or cv_changed")
+
+
 def reply_health_daily(replies: DataFrame) -> DataFrame:
     c = classified(replies)
     outcome = F.col("outcome")

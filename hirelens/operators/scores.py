@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,13 @@ def score_by_outcome(pairs: DataFrame) -> DataFrame:
                  F.max(s).alias("max_score")))
 
 
+def score_range(scores: DataFrame, column: str = "top_score") -> Column:
+    """The number of the range that a score falls in, for ``SCORE_RANGES`` ranges of about as many rows."""
+    cuts = scores.agg(F.percentile_approx(column, [i / SCORE_RANGES for i in range(1, SCORE_RANGES)], 10_000)).first()[0]
+    cuts = F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<double>")
+    return F.size(F.filter(cuts, lambda cut: cut <= F.col(column)))
+
+
 def auc_by_group(counts: DataFrame, group: list[str]) -> DataFrame:
     """AUC from per-score positive and negative counts, ties counting one half.
 
@@ -36,9 +43,7 @@ def auc_by_group(counts: DataFrame, group: list[str]) -> DataFrame:
     those of lower ranges, added up per range, and those below it in its own, so
     no task orders all scores of a group.
     """
-    cuts = counts.agg(F.percentile_approx("top_score", [i / SCORE_RANGES for i in range(1, SCORE_RANGES)], 10_000)).first()[0]
-    cuts = F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<double>")
-    ranged = counts.withColumn("_range", F.size(F.filter(cuts, lambda cut: cut <= F.col("top_score"))))
+    ranged = counts.withColumn("_range", score_range(counts))
     earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     lower = ranged.groupBy(*group, "_range").agg(F.sum("_neg").alias("_n")).select(
         *group, "_range", F.coalesce(F.sum("_n").over(earlier(group, "_range")), F.lit(0)).alias("_neg_lower"))

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.requests import match_request
+from hirelens.functions.text import clean_text
 from hirelens.operators import cvs, replies as rp
+from hirelens.operators.cohort import cohort_pairs
 from hirelens.operators.submissions import split_ingest
 from hirelens.plans import reports
 from hirelens.plans.documents import extract_documents, fetch_documents
@@ -88,6 +90,20 @@ def enrich_cv_text(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return enriched.select("person_id", "job_id", "cv_url", "cv_status", "cvtext")
 
 
+def stale_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cohort pairs to score again: their job, candidate or CV changed since their latest usable reply."""
+    out = _out(spark, out_dir, "stale_scores")
+    subs, jobs, people = (read(spark, base_dir) for read in (tb.submissions, tb.jobs, tb.people))
+    pairs = cohort_pairs(subs, jobs, people).select("person_id", "job_id")
+    scored = (pairs.join(rp.scored_at(tb.match_replies(spark, base_dir)), ["person_id", "job_id"])
+              .join(jobs.select(F.col("id").alias("job_id"), F.col("updated_at").alias("job_updated_at")), "job_id")
+              .join(people.select(F.col("id").alias("person_id"), F.col("updated_at").alias("person_updated_at"),
+                                  clean_text(F.col("cv_url")).alias("cv_url")), "person_id"))
+    downloads = cvs.extract_attempts(tb.cv_files(spark, base_dir)).where(~F.col("failed")).select(
+        clean_text(F.col("url")).alias("cv_url"), "fetched_at", "fetch_id", F.sha2("text", 256).alias("digest"))
+    return rp.stale_scores(_stage(scored, f"{out}/scored"), downloads)
+
+
 def build_match_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """The JSON scoring request of every enriched record, keyed by pair."""
     return reports.enriched_records(spark, base_dir).select(

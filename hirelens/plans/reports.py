@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.status import REJECT_FIRST_RANKS
 from hirelens.operators import cohort as co
-from hirelens.operators import cvs, funnel, jobs as jb, profile, replies as rp
+from hirelens.operators import cvs, funnel, isotonic, jobs as jb, profile, replies as rp
 from hirelens.operators import score_reviews as sr
 from hirelens.operators import scores as sc
 from hirelens.operators import submissions as sb
@@ -111,8 +111,11 @@ def reprioritized_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepared_records(spark: SparkSession, base_dir: str, k: int | None = None,
                      ranks: dict | None = None) -> DataFrame:
-    """The request-ready record of every cohort pair, or of the top ``k``, not yet stored."""
-    records = _prepare(*_three(spark, base_dir))
+    """The request-ready record of every cohort pair, or of the top ``k``, not yet stored.
+
+    ``ranks`` decides both which status of a pair counts and which pairs come first.
+    """
+    records = _prepare(*_three(spark, base_dir), ranks=ranks)
     if k is None:
         return records
     top = top_k_cohort(spark, base_dir, k, ranks).select("person_id", "job_id")
@@ -253,6 +256,11 @@ def score_hire_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.score_hire_auc(_scored_pairs(spark, base_dir))
 
 
+def score_to_hire_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance of being hired that each score stands for, never falling as scores rise."""
+    return isotonic.score_to_hire_probability(_scored_pairs(spark, base_dir))
+
+
 def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.score_calibration(_scored_pairs(spark, base_dir))
 

@@ -138,9 +138,18 @@ def test_score_and_report_with_made_up_scorer(spark, sf0001, tmp_path):
     assert report.count() > 0
 
 
+def test_one_ranking_decides_order_and_status(spark, odd_dir):
+    records = reports.prepared_records(spark, odd_dir, ranks=REJECT_FIRST_RANKS)
+    cohort = reports.reprioritized_cohort(spark, odd_dir)
+    assert records.where("submission_type = 'reject'").count() == cohort.where("submission_type = 'reject'").count() > 0
+
+
 def test_only_the_top_pairs_are_scored(spark, sf0001, tmp_path):
     for name, ranks in (("plain", None), ("reject_first", REJECT_FIRST_RANKS)):
         sent = pipeline.score_pairs(spark, sf0001, str(tmp_path / name), fake_transport, k=7, ranks=ranks)
         top = reports.top_k_cohort(spark, sf0001, 7, ranks)
+        enriched = spark.read.parquet(f"{tmp_path}/{name}/enriched")
+        status = ["person_id", "job_id", "submission_type"]
+        assert _rows(enriched.select(*status)) == _rows(top.select(*status))
         assert _rows(sent.select("person_id", "job_id")) == _rows(top.select("person_id", "job_id"))
         assert sent.count() == 7

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from hirelens.functions.replies import parse_reply
+from hirelens.operators.replies import render_score_report
 from hirelens.operators.scores import score_hire_auc
 
 
@@ -36,3 +37,12 @@ def test_ranking_quality_counts_every_couple(spark):
         good, rest = ([s for _, s, t in own if (t == "hired") == hired] for hired in (True, False))
         wins = sum((g > r) + (g == r) / 2 for g in good for r in rest)
         assert got[job] == (len(good), len(rest), pytest.approx(wins / len(good) / len(rest)))
+
+
+def test_reports_can_print_every_usable_reply(spark):
+    # Made-up replies: a lone surrogate in a printed field, and one deep inside a malformed body.
+    replies = spark.createDataFrame([(1, r'{"results":[{"id":"a\ud800b","score":1}]}'), (2, r'{"results":"\udfff"}')],
+                                    "reply_id long, body string")
+    blocks = {r.reply_id: r.block for r in render_score_report(replies).collect()}
+    assert blocks[1].startswith("ID: a?b\nScore: 1\n")
+    assert blocks[2].startswith(r'Response text: {"results":"\udfff"}')

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.joins import spread_join
+from hirelens.operators.joins import spread_join
 from hirelens.llm.texts import map_values, or_empty, store
 
 # The filters in the order of their bits; the last one looks at all texts, the others at one.

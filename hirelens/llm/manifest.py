@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.joins import spread_join
+from hirelens.operators.joins import spread_join
 from hirelens.llm.texts import store
 from hirelens.operators.ordering import with_order_seq
 

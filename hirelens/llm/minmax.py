@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from hirelens.llm.components import connected_components
-from hirelens.llm.joins import spread_join
+from hirelens.operators.joins import spread_join
 from hirelens.llm.texts import map_values, or_empty, store
 from hirelens.llm.windows import hash_windows, hash_words, mix
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.session import checkpoint_root
 
 # Parts that scores are ordered in.
 SCORE_RANGES = 128
@@ -43,7 +44,9 @@ def auc_by_group(counts: DataFrame, group: list[str]) -> DataFrame:
     those of lower ranges, added up per range, and those below it in its own, so
     no task orders all scores of a group.
     """
-    ranged = counts.withColumn("_range", score_range(counts))
+    checkpoint_root(counts.sparkSession)
+    # Stored, since both sides of the join below start from it.
+    ranged = counts.withColumn("_range", score_range(counts)).checkpoint()
     earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     lower = ranged.groupBy(*group, "_range").agg(F.sum("_neg").alias("_n")).select(
         *group, "_range", F.coalesce(F.sum("_n").over(earlier(group, "_range")), F.lit(0)).alias("_neg_lower"))
@@ -59,16 +62,19 @@ def auc_by_group(counts: DataFrame, group: list[str]) -> DataFrame:
 
 
 def score_hire_auc(pairs: DataFrame) -> DataFrame:
-    """Per job, and overall with a null job, how well scores rank hired above the rest."""
-    hired = F.col("submission_type") == "hired"
-    labelled = pairs.select("job_id", "top_score", F.coalesce(hired, F.lit(False)).alias("_hired"))
-    sums = [F.count(F.when(F.col("_hired"), True)).alias("_pos"),
-            F.count(F.when(~F.col("_hired"), True)).alias("_neg")]
-    per_job = labelled.groupBy("job_id", "top_score").agg(*sums)
-    overall = labelled.groupBy("top_score").agg(*sums).withColumn("_all", F.lit(1))
-    return auc_by_group(per_job, ["job_id"]).unionByName(
-        auc_by_group(overall, ["_all"]).select(F.lit(None).cast("bigint").alias("job_id"),
-                                          "n_pos", "n_neg", "auc"))
+    """Per job, and overall with a null job, how well scores rank hired above the rest.
+
+    Pairs are counted per job and score once, in a checkpoint; all else follows from these counts.
+    """
+    checkpoint_root(pairs.sparkSession)
+    hired = F.coalesce(F.col("submission_type") == "hired", F.lit(False))
+    per_job = pairs.groupBy("job_id", "top_score").agg(
+        F.count(F.when(hired, True)).alias("_pos"), F.count(F.when(~hired, True)).alias("_neg")).checkpoint()
+    overall = per_job.groupBy("top_score").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    counts = per_job.withColumn("_all", F.lit(False)).unionByName(
+        overall.withColumn("_all", F.lit(True)).withColumn("job_id", F.lit(0).cast("bigint")))
+    return auc_by_group(counts, ["_all", "job_id"]).select(
+        F.when(~F.col("_all"), F.col("job_id")).alias("job_id"), "n_pos", "n_neg", "auc")
 
 
 def score_calibration(pairs: DataFrame, bands: int = 10) -> DataFrame:

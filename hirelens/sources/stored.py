@@ -1,84 +1,49 @@
-"""Stored key-value tables that are updated in place, one hash bucket at a time.
+"""Stored tables kept as a log of changes.
 
-A table is Parquet partitioned by ``_bucket = pmod(xxhash64(keys), buckets)``.
-An update rewrites only the buckets its keys fall in: those buckets are read
-with partition pruning, combined with the update, checkpointed (so the write
-does not read the files it replaces) and written back with dynamic partition
-overwrite.  The number of buckets bounds the list of touched buckets that
-reaches the driver.
+A change adds its rows as a new folder of Parquet files and then a manifest, which
+names the folders that make up the table from then on.  Folders and manifests are
+never changed afterwards: a write that breaks off before its manifest is complete
+leaves the table as it was, and readers of an older version are not disturbed.
+
+Reading combines all rows of a key.  To keep that cheap, neighbouring folders are
+merged when the newer ones have grown as large as the older one.  So a batch writes
+about its own size, each row is rewritten a number of times that grows with the
+logarithm of the table, and so does the number of folders.
+
+    <table>/changes/<name>/part-*.parquet
+    <table>/versions/<number>.json      [{"folder": "<name>", "rows": <number>}, ...]
+
+Folders that no version needs any more stay until whoever owns the table removes
+them; ``unused_folders`` lists them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import Py4JJavaError
 
-from hirelens.session import checkpoint_root
-
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def bucket_of(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows without the bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
-
+# Tells apart the changes that a row came with; later ones are greater.
+CHANGE = "_change"
 
-def write_stored(df: DataFrame, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the whole table with ``df``."""
-    (df.withColumn(BUCKET, bucket_of(keys, buckets))
-       .repartition(BUCKET)
-       .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+Combine = Callable[[DataFrame], DataFrame]
 
 
-def update_stored(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                  combine: Callable[[DataFrame | None, DataFrame], DataFrame],
-                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Apply ``updates`` to the table at ``path`` in place.
+class ChangedMeanwhile(Exception):
+    """Another writer added the same version first."""
 
-    ``combine(stored, updates)`` receives the stored rows of the touched
-    buckets (None when the table does not exist yet) and the update rows, and
-    returns one row per key of the touched buckets.
-    """
-    checkpoint_root(spark)
-    if not path_exists(spark, path):
-        write_stored(combine(None, updates), path, keys, buckets)
-        return
-    touched = [r[0] for r in updates.select(bucket_of(keys, buckets).alias(BUCKET))
-               .distinct().collect()]
-    if not touched:
-        return
-    stored = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = combine(stored, updates)
-    merged = merged.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
-    (merged.repartition(BUCKET).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(path))
 
+def _files(spark: SparkSession, path: str):
+    """The folder as a Hadoop path, and its file system."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-def replace_rows(spark: SparkSession, path: str, rows: DataFrame, keys: list[str],
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Upsert whole rows: a key's new row replaces its stored one."""
-    def combine(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-        if stored is None:
-            return updates
-        # Null is a key like any other.
-        changed = updates.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        same = [stored[k].eqNullSafe(changed[f"_new_{k}"]) for k in keys]
-        kept = stored.join(changed, same, "left_anti")
-        return kept.unionByName(updates)
 
-    update_stored(spark, path, rows, keys, combine, buckets)
+def _names(spark: SparkSession, path: str) -> list[str]:
+    folder, files = _files(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []

@@ -33,8 +33,7 @@ def score_by_outcome(pairs: DataFrame) -> DataFrame:
 def score_range(scores: DataFrame, column: str = "top_score") -> Column:
     """The number of the range that a score falls in, for ``SCORE_RANGES`` ranges of about as many rows."""
     cuts = scores.agg(F.percentile_approx(column, [i / SCORE_RANGES for i in range(1, SCORE_RANGES)], 10_000)).first()[0]
-    cuts = F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<double>")
-    return F.size(F.filter(cuts, lambda cut: cut <= F.col(column)))
+    return sum(((F.col(column) >= cut).cast("int") for cut in sorted(set(cuts or []))), F.lit(0))
 
 
 def auc_by_group(counts: DataFrame, group: list[str]) -> DataFrame:
@@ -44,9 +43,7 @@ def auc_by_group(counts: DataFrame, group: list[str]) -> DataFrame:
     those of lower ranges, added up per range, and those below it in its own, so
     no task orders all scores of a group.
     """
-    checkpoint_root(counts.sparkSession)
-    # Stored, since both sides of the join below start from it.
-    ranged = counts.withColumn("_range", score_range(counts)).checkpoint()
+    ranged = counts.withColumn("_range", score_range(counts))
     earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     lower = ranged.groupBy(*group, "_range").agg(F.sum("_neg").alias("_n")).select(
         *group, "_range", F.coalesce(F.sum("_n").over(earlier(group, "_range")), F.lit(0)).alias("_neg_lower"))

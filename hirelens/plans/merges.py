@@ -1,8 +1,8 @@
 """Incremental upkeep of the stored per-pair and per-URL tables.
 
 A batch of new rows is summarised with the same aggregate as the full job,
-then merged into the stored table bucket by bucket; history is never
-recomputed.  A pair or link has few events, so their ids are kept beside the
+then added to the stored table as a change (see ``sources.stored``); history is
+never recomputed.  A pair or link has few events, so their ids are kept beside the
 row and counted: an event that comes again, in the same batch or a later one,
 changes nothing, and a merge that broke off can simply be repeated.
 """
@@ -44,8 +44,7 @@ def best_status_summary(submissions: DataFrame) -> DataFrame:
                       _number("_ids").alias("n_rows"), "_ids")
 
 
-def _combine_best(stored_rows: DataFrame | None, updates: DataFrame) -> DataFrame:
-    rows = updates if stored_rows is None else stored_rows.unionByName(updates)
+def _combine_best(rows: DataFrame) -> DataFrame:
     key = best_status_key(F.col("submission_type"), F.col("status_rank"))
     out = rows.groupBy(*PAIR).agg(F.min(key).alias("_b"), _all_ids("_ids").alias("_ids"))
     return out.select(*PAIR, F.col("_b.status").alias("submission_type"),
@@ -62,8 +61,7 @@ def cv_summary(cv_files: DataFrame) -> DataFrame:
                       F.col("_l.fetch_id").alias("_fetch_id"), "_ids")
 
 
-def _combine_cv(stored_rows: DataFrame | None, updates: DataFrame) -> DataFrame:
-    rows = updates if stored_rows is None else stored_rows.unionByName(updates)
+def _combine_cv(rows: DataFrame) -> DataFrame:
     last = F.max_by(F.struct("text", "failed", "last_fetched_at", "_fetch_id"),
                     F.struct("last_fetched_at", "_fetch_id"))
     out = rows.groupBy("url").agg(last.alias("_l"), _all_ids("_ids").alias("_ids"))
@@ -84,8 +82,7 @@ def reply_summary(replies: DataFrame) -> DataFrame:
                       F.col("_l.requested_at").alias("_requested_at"), "_ids", "_ok_ids")
 
 
-def _combine_reply(stored_rows: DataFrame | None, updates: DataFrame) -> DataFrame:
-    rows = updates if stored_rows is None else stored_rows.unionByName(updates)
+def _combine_reply(rows: DataFrame) -> DataFrame:
     last = F.max_by(F.struct("reply_id", "outcome", "n_results", "top_score", "_requested_at"),
                     F.struct("_requested_at", "reply_id"))
     out = rows.groupBy(*PAIR).agg(last.alias("_l"), _all_ids("_ids").alias("_ids"),
@@ -97,26 +94,26 @@ def _combine_reply(stored_rows: DataFrame | None, updates: DataFrame) -> DataFra
 
 def merge_best_status(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Fold a batch of status events into the stored best-status table."""
-    stored.update_stored(spark, path, best_status_summary(batch), PAIR, _combine_best)
+    stored.update_stored(spark, path, best_status_summary(batch), _combine_best)
 
 
 def merge_latest_cv(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Fold a batch of download attempts into the stored per-URL text table."""
-    stored.update_stored(spark, path, cv_summary(batch), ["url"], _combine_cv)
+    stored.update_stored(spark, path, cv_summary(batch), _combine_cv)
 
 
 def merge_latest_reply(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Fold a batch of scoring replies into the stored per-pair latest-reply table."""
-    stored.update_stored(spark, path, reply_summary(batch), PAIR, _combine_reply)
+    stored.update_stored(spark, path, reply_summary(batch), _combine_reply)
 
 
 def read_best_status(spark: SparkSession, path: str) -> DataFrame:
-    return stored.read_stored(spark, path).drop(*BEST_HIDDEN)
+    return stored.read_stored(spark, path, _combine_best).drop(*BEST_HIDDEN)
 
 
 def read_latest_cv(spark: SparkSession, path: str) -> DataFrame:
-    return stored.read_stored(spark, path).drop(*CV_HIDDEN)
+    return stored.read_stored(spark, path, _combine_cv).drop(*CV_HIDDEN)
 
 
 def read_latest_reply(spark: SparkSession, path: str) -> DataFrame:
-    return stored.read_stored(spark, path).drop(*REPLY_HIDDEN)
+    return stored.read_stored(spark, path, _combine_reply).drop(*REPLY_HIDDEN)

@@ -28,7 +28,10 @@ from hirelens.operators.submissions import is_late
 from hirelens.schemas import MATCH_REPLIES, SUBMISSIONS
 from hirelens.sources import stored
 
+# Keys of the tables that the jobs keep current.
 PAIR = ["person_id", "job_id"]
+DAY_STATUS = ["day", "submission_type"]
+OUTCOME_HOUR = ["hour", "outcome"]
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
@@ -64,6 +67,11 @@ def _upsert_sink(updates: DataFrame, table_path: str, keys: list[str], checkpoin
     return writer.start()
 
 
+def read_table(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+    """The current rows of a table that a job below keeps current."""
+    return stored.read_stored(spark, table_path, stored.newest_rows(keys))
+
+
 def best_status_updates(events: DataFrame, ranks: dict | None = None) -> DataFrame:
     """Running best status per pair, with distinct events counted."""
     distinct = keyed_submissions(distinct_event_stream(events))
@@ -126,7 +134,7 @@ def daily_status_updates(events: DataFrame) -> DataFrame:
 
 def run_daily_status_counts(events: DataFrame, table_path: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    return _upsert_sink(daily_status_updates(events), table_path, ["day", "submission_type"],
+    return _upsert_sink(daily_status_updates(events), table_path, DAY_STATUS,
                         checkpoint, available_now)
 
 
@@ -165,5 +173,5 @@ def reply_outcome_updates(replies: DataFrame) -> DataFrame:
 
 def run_reply_outcomes(replies: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    return _upsert_sink(reply_outcome_updates(replies), table_path, ["hour", "outcome"],
+    return _upsert_sink(reply_outcome_updates(replies), table_path, OUTCOME_HOUR,
                         checkpoint, available_now)

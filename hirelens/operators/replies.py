@@ -137,6 +137,15 @@ def unscored_cohort_report(cohort: DataFrame, enriched: DataFrame, latest: DataF
                  F.count(F.when(F.col("outcome") == "ok", True)).alias("n_scored")))
 
 
+def logged_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Answer requests from the log: the latest reply to each pair, where it was ever called."""
+    pair = ["person_id", "job_id"]
+    columns = [c for c in replies.columns if c not in pair]
+    latest = replies.join(requests.select(*pair), pair, "left_semi").groupBy(*pair).agg(
+        F.max_by(F.struct(*columns), F.struct("requested_at", "reply_id")).alias("_l"))
+    return latest.select(*pair, "_l.*")
+
+
 def reply_retry_backlog(replies: DataFrame) -> DataFrame:
     """Pairs none of whose logged replies gave a usable score, to send again.
 

@@ -11,14 +11,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirelens.functions.requests import match_request
+from hirelens.functions.status import REJECT_FIRST_RANKS
 from hirelens.functions.text import clean_text
 from hirelens.operators import cvs, replies as rp
-from hirelens.operators.cohort import cohort_pairs
+from hirelens.operators.cohort import cohort_keys, cohort_pairs, top_k_cohort
 from hirelens.operators.submissions import split_ingest
 from hirelens.plans import reports
 from hirelens.plans.documents import extract_documents, fetch_documents
+from hirelens.plans.runs import Run
 from hirelens.plans.scoring import as_reply_log, send_requests
 from hirelens.schemas import CV_FILES, ENRICHED_RECORD, PREPARED_RECORD, PREPARED_RECORD_FIELDS, SUBMISSIONS
 from hirelens.session import run_folder
@@ -186,3 +189,42 @@ def full_run(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     enriched_path = f"{out}/enriched"
     write_records(enriched.select(*PREPARED_RECORD_FIELDS, "cvtext"), enriched_path)
     return score_and_report(spark, base_dir, enriched_path, out, transport_factory, partitions)
+
+
+def validate_top_k(spark: SparkSession, base_dir: str, out_dir: str | None = None, k: int | None = 100,
+                   ranks: dict | None = REJECT_FIRST_RANKS,
+                   scorer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Take the first ``k`` cohort pairs under a status ranking through all stages, from record to report.
+
+    ``scorer`` answers a table of ``person_id, job_id, request`` with rows shaped
+    like the reply log; by default each pair gets its latest logged reply.
+    ``k=None`` takes the whole cohort.  Every pair has a row in the result, also
+    without a CV or a reply.  A run that broke off goes on at its first unfinished
+    stage when it is given the same ``out_dir`` and settings, so no finished
+    stage calls the scorer again.
+    """
+    out, pair = _out(spark, out_dir, "validate_top_k"), ["person_id", "job_id"]
+    run = Run(spark, out, {"tables": base_dir, "k": k, "ranks": ranks})
+    tables = [read(spark, base_dir) for read in (tb.submissions, tb.jobs, tb.people)]
+    cohort = run.stage("cohort", lambda: cohort_keys(*tables, ranks=ranks) if k is None else
+                       top_k_cohort(*tables, k=k, ranks=ranks))
+    records = run.stage("records", lambda: reports.prepared_records(spark, base_dir, ranks=ranks).join(
+        cohort.select(*pair), pair, "left_semi"), PREPARED_RECORD)
+    texts = run.stage("cv_texts", lambda: cvs.cv_text_by_clean_url(cvs.extract_attempts(tb.cv_files(spark, base_dir))).join(
+        records.select("cv_url"), "cv_url", "left_semi"))
+    enriched = run.stage("enriched", lambda: cvs.attach_cv_text(records, texts),
+                         T.StructType(ENRICHED_RECORD.fields + [T.StructField("cv_status", T.StringType())]))
+    requests = enriched.select(*pair, match_request().alias("request"))
+    answer = scorer or (lambda asked: rp.logged_replies(asked, tb.match_replies(spark, base_dir)))
+    replies = run.stage("replies", lambda: answer(requests))
+
+    def report() -> DataFrame:
+        blocks = rp.render_score_report(replies)
+        append_report(blocks, f"{out}/report")
+        return blocks
+
+    run.stage("blocks", report)
+    scored = rp.reply_scores(replies).select(*pair, "http_status", "outcome", "top_score")
+    return (cohort.join(enriched.select(*pair, "cv_status"), pair, "left").join(scored, pair, "left")
+            .select("seq", *pair, "submission_type", "cv_status", "http_status",
+                    F.coalesce("outcome", F.lit("no_reply")).alias("outcome"), "top_score"))

@@ -8,12 +8,14 @@ array of objects, as older staging files do.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def write_records(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the rows of ``df`` as UTF-8 JSON Lines, keeping nulls."""
-    (df.write.mode("overwrite")
+    """Overwrite ``path`` with the rows of ``df`` as UTF-8 JSON Lines, keeping nulls and writing NaN as null."""
+    numbers = {name: F.when(~F.isnan(name), F.col(name)) for name, kind in df.dtypes if kind in ("float", "double")}
+    (df.withColumns(numbers).write.mode("overwrite")
        .option("ignoreNullFields", "false")
        .option("encoding", "UTF-8")
        .json(path))

@@ -23,29 +23,19 @@ import json
 import uuid
 from collections.abc import Callable
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.sources import manifests
+
 # Numbers the folders of a reading, so that the newest row of a key can be told.
 CHANGE = "_change"
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def _hadoop(spark: SparkSession):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
-
-
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    fs, conf = _hadoop(spark)
-    path = fs.Path(folder)
-    files = path.getFileSystem(conf)
-    return [found.getPath().getName() for found in files.listStatus(path)] if files.exists(path) else []
-
-
 def _versions(spark: SparkSession, table: str) -> list[int]:
-    return sorted(int(name[:-5]) for name in _names(spark, f"{table}/versions") if name.endswith(".json")
+    return sorted(int(name[:-5]) for name in manifests.names(spark, f"{table}/versions") if name.endswith(".json")
                   and name[:-5].isdigit())
 
 
@@ -58,26 +48,12 @@ def live_folders(spark: SparkSession, table: str) -> tuple[int, list[dict]]:
     found = _versions(spark, table)
     if not found:
         return 0, []
-    return found[-1], json.loads(spark.read.text(_version_file(table, found[-1]), wholetext=True).first()[0])
+    return found[-1], json.loads(manifests.read_text(spark, _version_file(table, found[-1])))
 
 
 def add_version(spark: SparkSession, table: str, number: int, folders: list[dict]) -> bool:
     """Publish a version in one step; False if another writer has published that number."""
-    fs, conf = _hadoop(spark)
-    files = fs.FileContext.getFileContext(fs.Path(table).toUri(), conf)
-    draft, final = fs.Path(f"{table}/drafts/{uuid.uuid4().hex}"), fs.Path(_version_file(table, number))
-    fs.Path(table).getFileSystem(conf).mkdirs(final.getParent())
-    out = fs.Path(table).getFileSystem(conf).create(draft, False)
-    out.write(bytearray(json.dumps(folders).encode()))
-    out.close()
-    try:
-        # Renaming never replaces a file here.
-        files.rename(draft, final, spark.sparkContext._gateway.new_array(fs.Options.Rename, 0))
-    except Py4JJavaError as error:
-        if "FileAlreadyExists" in error.java_exception.getClass().getName():
-            return False
-        raise
-    return True
+    return manifests.publish(spark, _version_file(table, number), json.dumps(folders))
 
 
 def _write_folder(rows: DataFrame, table: str) -> dict:
@@ -149,5 +125,5 @@ def unused_folders(spark: SparkSession, table: str, versions: int = 1) -> list[s
     A change that is being written is among them until its version is there.
     """
     used = {folder["folder"] for number in _versions(spark, table)[-versions:] for folder in json.loads(
-        spark.read.text(_version_file(table, number), wholetext=True).first()[0])}
-    return sorted(f"{table}/changes/{name}" for name in _names(spark, f"{table}/changes") if name not in used)
+        manifests.read_text(spark, _version_file(table, number)))}
+    return sorted(f"{table}/changes/{name}" for name in manifests.names(spark, f"{table}/changes") if name not in used)

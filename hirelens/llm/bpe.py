@@ -13,14 +13,13 @@ import heapq
 import json
 import re
 import struct
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from hirelens.llm.texts import map_values, or_empty
+from hirelens.llm.texts import map_values, once_per_worker, or_empty
 
 # Words remembered per Python worker; the memory is emptied when it is full.
 REMEMBERED_WORDS = 1_200_000
@@ -147,10 +146,9 @@ def _byte_signs() -> list[str]:
     return [chr(i if i in own else next(others)) for i in range(256)]
 
 
-@lru_cache(maxsize=4)
 def encoder(path: str) -> BytePairEncoder:
     """The encoder of a vocabulary file, loaded once per Python worker."""
-    return BytePairEncoder(path)
+    return once_per_worker("BytePairEncoder", path, BytePairEncoder)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text",

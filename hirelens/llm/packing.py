@@ -14,7 +14,6 @@ Only the histogram, at most one row per length class, reaches the driver.
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.bpe import BytePairEncoder
-from hirelens.llm.texts import map_values, or_empty, store
+from hirelens.llm.texts import map_values, once_per_worker, or_empty, store
 
 # Words up to this many bytes are merged without a queue.
 SHORT_WORD = 48
@@ -161,10 +160,9 @@ class ShortWordEncoder(BytePairEncoder):
         return symbols
 
 
-@lru_cache(maxsize=4)
 def encoder(path: str) -> ShortWordEncoder:
     """The encoder of a vocabulary file, loaded once per Python worker."""
-    return ShortWordEncoder(path)
+    return once_per_worker("ShortWordEncoder", path, ShortWordEncoder)
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:

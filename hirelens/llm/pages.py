@@ -6,7 +6,8 @@ into one tree of such places.  A place whose text is the same on page after page
 carries little information; its importance is one minus the mean entropy of
 its texts over the pages, joined with how much the layout around it varies.
 Blocks at places of low importance are dropped, besides those whose elements or
-classes say what they are: menus, forms, adverts, comments and the like.
+classes say what they are: menus, forms, adverts, comments and the like.  Inside
+an article all else stays, as headings like "Ingredients" repeat there too.
 
 The trees are counts per place, so a host with a third of all pages is added up
 like any other before it is joined.  Copies of a page count once, or they would
@@ -16,6 +17,7 @@ make its own text look like a repeated branch.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -43,7 +45,8 @@ MARKED = re.compile(
     r"(?:^|\s)(?:ads?|advert\w*|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|login|menu|modal|nav|navbar|"
     r"navigation|newsletter|notices?|notification|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|signup|"
     r"social|sponsor\w*|subscribe|toolbar|widget|ads?[_-](?:banner|box|container|slot|unit|wrapper)|"
-    r"comments?[_-](?:area|form|list|section)|(?:cookies?|consent|gdpr)[_-](?:banner|bar|consent|message|notice|popup)|"
+    r"comments?[_-](?:\d+|area|form|list|section|thread)|(?:article|entry|page|post|reader|user)[_-]comments?|"
+    r"advert\w*[_-]\w+|(?:cookies?|consent|gdpr)[_-](?:banner|bar|consent|message|notice|popup)|"
     r"disqus[_-]thread|newsletter[_-](?:form|signup)|related[_-](?:articles|links|posts|stories)|"
     r"(?:main|site)[_-](?:footer|menu|nav|navigation)|(?:share|social)[_-](?:bar|buttons|icons|links)|widget[_-]area)"
     r"(?:$|\s)", re.I)
@@ -61,15 +64,19 @@ class PageParser:
 
     Some pages stand as a whole in a form or an element with a misleading class.
     So articles in such elements are held back, and count if the page has no
-    other article and less text elsewhere.
+    other article and less text elsewhere.  Of several articles the longest counts;
+    the others are teasers.
     """
 
     def __init__(self):
-        # Path, name, whether skipped, whether inside an article, and where its blocks go;
+        # Path, name, whether skipped, number of the article around it, and where its blocks go;
         # None where an article inside a skipped element is skipped too.
-        self.blocks: list[tuple[str, str, bool, str]] = []
-        self.held: list[tuple[str, str, bool, str]] = []
-        self.stack: list[tuple[str, str, bool, bool, list | None]] = [("", "", False, False, self.blocks)]
+        # Articles are numbered from 2; 0 stands for none, and 1 for the main part outside of articles.
+        self.blocks: list[tuple[str, str, int, str]] = []
+        self.held: list[tuple[str, str, int, str]] = []
+        self.stack: list[tuple[str, str, bool, int, list | None]] = [("", "", False, 0, self.blocks)]
+        self.opened: Counter[str] = Counter()
+        self.articles = 1
         self.parts: list[str] = []
 
     def parse(self, html: str) -> list[tuple[str, str, bool, str]]:
@@ -87,7 +94,12 @@ class PageParser:
         size = lambda blocks: sum(len(text) for *_, text in blocks)
         if not any(article for _, _, article, _ in self.blocks) and size(self.held) > size(self.blocks):
             self.blocks += self.held
-        return self.blocks
+        length = Counter()
+        for _, _, article, text in self.blocks:
+            length[article] += len(text) * (article > 1)
+        longest = max(length, key=length.get, default=0)
+        return [(path, around, article > 0, text) for path, around, article, text in self.blocks
+                if article < 2 or article == longest]
 
     def _markup(self, html: str, start: int) -> int:
         """Handle what begins with ``<`` and return where it ends."""
@@ -120,8 +132,6 @@ class PageParser:
             return
         found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
         marks = f"{found.get('class', '')} {found.get('id', '')}"
-        if name in INLINE and not found:
-            return
         if name not in INLINE:
             self._end_block()
             self._close(CLOSES.get(name, {"p"}), within={"table", "ul", "ol", "dl", "div", "article", "section", "blockquote"})
@@ -139,27 +149,34 @@ class PageParser:
                     MARKED.search(marks) or not article and TOP.search(marks)))):
             skipped, target = True, None if article else self.held
         inner = f"{path}/{name}.{found.get('class', '')}" if name not in INLINE else path
-        if skipped and name in INLINE:
-            self._end_block()
-        self.stack.append((inner, name, skipped, article or scope, target))
+        if article < 2 and "article" in (name, role):
+            self.articles += 1
+            article = self.articles
+        self.stack.append((inner, name, skipped, article or int(scope), target))
+        self.opened[name] += 1
 
     def _close(self, names: set[str], within: set[str] = frozenset()) -> None:
         """End the innermost open element among ``names``, unless one of ``within`` encloses it."""
+        if not any(map(self.opened.get, names)):
+            return
+        inline = names <= INLINE
         for depth in range(len(self.stack) - 1, 0, -1):
             name = self.stack[depth][1]
             if name in names:
                 if name not in INLINE:
                     self._end_block()
+                self.opened.subtract(entry[1] for entry in self.stack[depth:])
                 del self.stack[depth:]
                 return
-            if name in within:
+            if name in within or inline and name not in INLINE:
                 return
 
     def _end_block(self) -> None:
         if self.parts:
             text = _SPACE.sub(" ", unescape("".join(self.parts))).strip()
             if text:
-                path, _, _, article, target = self.stack[-1]
+                # Text never comes from a skipped element, but may end inside an inline one.
+                path, _, _, article, target = next(entry for entry in reversed(self.stack) if entry[1] not in INLINE)
                 target.append((path, path.rpartition("/")[0], article, text))
             self.parts = []
 
@@ -232,6 +249,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parsed = store(parse_pages(pages), "page-blocks")
     low = store(unimportant_places(parsed), "style-trees")
     blocks = F.filter("_blocks", lambda b: ~F.coalesce(F.array_contains("_low", b.place), F.lit(False)))
-    article = F.filter(blocks, lambda b: b.article)
+    article = F.filter("_blocks", lambda b: b.article)
     return parsed.drop("_seen", "_content").join(low, "_host", "left").select("page_id", "url", F.array_join(F.transform(
         F.when(F.exists("_blocks", lambda b: b.article), article).otherwise(blocks), lambda b: b.text), "\n\n").alias("text"))

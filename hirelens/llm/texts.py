@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +68,18 @@ def map_values(df: DataFrame, keep: list[str], value: str, fields: str,
     return source.mapInArrow(run, schema)
 
 
+def once_per_worker(name: str, path: str, load: Callable[[str], object]) -> object:
+    """What ``load`` makes of a file, kept for all tasks of a Python worker.
+
+    Tasks bring this package's code with them, so its own modules are new in each;
+    the values are kept in a module that belongs to the worker.
+    """
+    kept = sys.modules.setdefault("_loaded_files", ModuleType("_loaded_files")).__dict__
+    if (name, path) not in kept:
+        kept[name, path] = load(path)
+    return kept[name, path]
+
+
 def or_empty(column: str) -> F.Column:
     """The text, with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -1,16 +1,21 @@
 """Encoding against the tokenizers library, and packing as an exact round trip."""
 
 import os
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from small_tables import documents, made_up_texts, no_documents
 from tokenizers import Tokenizer
 
 from hirelens.llm import bpe, packing
 from hirelens.llm.queries import vocabulary_path
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @pytest.fixture(scope="module")
 def library():
@@ -75,3 +80,15 @@ def test_patterns_reach_the_best_packing_of_a_small_histogram():
 def test_empty_table(spark):
     assert bpe.encode_documents(no_documents(spark), vocabulary_path()).count() == 0
     assert packing.pack_documents(no_documents(spark), vocabulary_path()).count() == 0
+
+
+@pytest.mark.parametrize("module", [bpe, packing])
+def test_encoders_work_where_the_package_is_missing(module, tmp_path):
+    """A Python worker gets the code with its task and keeps the loaded vocabulary."""
+    path = vocabulary_path()
+    task = cloudpickle.dumps(lambda: module.encoder(path).encode_bytes("hello world") if module.encoder(path) is module.encoder(path) else b"")
+    script = ("import importlib.util, pickle, sys; assert not importlib.util.find_spec('hirelens'); "
+              "sys.stdout.write(pickle.load(sys.stdin.buffer)().hex())")
+    run = subprocess.run([sys.executable, "-c", script], input=task, capture_output=True, cwd=tmp_path,
+                         env={name: value for name, value in os.environ.items() if name != "PYTHONPATH"})
+    assert run.stdout.decode() == module.encoder(path).encode_bytes("hello world").hex(), run.stderr.decode()

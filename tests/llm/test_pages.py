@@ -61,3 +61,21 @@ def test_odd_pages(spark):
     assert [rows[i] for i in (0, 1, 2, 3, 7, 8, 9)] == ["", "", "", "plain text", "x", "deep", "a"]
     assert extract_main_text(table(spark, [(None, None)]).limit(0)).count() == 0
     assert PageParser().parse('<a title="x>y">z</a>')[0][3] == "z"
+
+
+def test_headings_that_all_articles_share_stay(spark):
+    page = lambda i: (f"http://e.example/{i}", f"<article><h1>{line(i)}</h1><h2>Ingredients</h2><p>{line(i + 50)}</p>"
+                      f"<h2>Method</h2><p>{line(i + 100)}</p></article><div>All rights reserved</div>")
+    rows = extract_main_text(table(spark, [page(i) for i in range(20)])).collect()
+    assert {r.page_id: r.text for r in rows} == {i: "\n\n".join(
+        [line(i), "Ingredients", line(i + 50), "Method", line(i + 100)]) for i in range(20)}
+
+
+def test_marked_elements_end_where_they_end(spark):
+    pages = ['<p>One <span class="share">Share <span>on</span> Facebook now</span>two</p>',
+             '<p>One</p><div class="post-comments">Nice</div><div id="comment-1">Good</div><div class="advertisement-box">Buy</div><p>two</p>',
+             '<article><p>One two</p></article><article><p>More</p></article>',
+             '<main><p>One</p><article><p>two</p></article><article><a href=x>A</a></article></main>',
+             '<p>One <b>two</p><p></b></p>']
+    rows = extract_main_text(table(spark, [(f"http://{i}.example/", p) for i, p in enumerate(pages)])).collect()
+    assert all(" ".join(r.text.split()) == "One two" for r in rows), rows

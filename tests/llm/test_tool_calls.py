@@ -37,7 +37,31 @@ def test_calls_meet_their_results_in_order(spark):
 
 def test_schema_errors():
     schema = {"type": "array", "items": {"type": "integer", "minimum": 0, "enum": [1, 2, -3]}}
-    assert schema_error([1, 2.0, 2], schema) is None or schema_error([1, 2], schema) is None
+    assert schema_error([1, 2.0, 2], schema) is None
+    assert schema_error([[2.0], {"a": 1}], {"items": {"enum": [[2], {"a": 1.0}]}}) is None
+    assert schema_error(True, {"enum": [1]}) == "$: not an allowed value"
     assert schema_error([1, True], schema) == "$[1]: not of type integer"
     assert schema_error([5], schema) == "$[0]: not an allowed value"
     assert schema_error([-3], schema) == "$[0]: out of range"
+
+
+def test_odd_calls_become_errors(spark):
+    # Made-up calls that valid JSON allows, however strange.
+    calls = [call("a", {"a": 1}, ["add"]), call("b", "[" * 50_000), call("c", {"a": 10 ** 400}), call("d", {"a": 1, "b": "\ud800"}),
+             call(["e"], {"a": 1}), call("f", "1" * 5000), call("\udfff", {"a": 1})]
+    table = spark.createDataFrame([(1, 1, "assistant", json.dumps({"tool_calls": calls}))],
+                                  "conv_id long, turn int, role string, text string")
+    got = {r.call_id: r.status for r in link_tool_calls(table, SCHEMAS).collect()}
+    assert got == {"a": "unknown tool", "b": "$: not JSON", "c": "no result", "d": "no result", '["e"]': "no result",
+                   "f": "$: not JSON", "?": "no result"}
+
+
+def test_references_to_calls_that_were_never_made(spark):
+    # Made-up chats: a later, an earlier and a missing call; prices inside a text refer to nothing.
+    turn = lambda *calls: json.dumps({"tool_calls": [*calls]})
+    rows = [(1, 1, turn(call("a", {"a": 1}), call("b", {"a": 1, "b": "$d"}))), (1, 3, turn(call("c", {"a": 1, "b": "$a"}), call("d", {"a": 1}))),
+            (None, 5, turn(call("e", {"a": 1, "b": "$a"}), call("f", {"a": 1, "b": "costs $5"}), call("g", {"a": 1, "b": "$f"})))]
+    table = spark.createDataFrame([(c, t, "assistant", x) for c, t, x in rows], "conv_id long, turn int, role string, text string")
+    got = {r.call_id: r.status for r in link_tool_calls(table, SCHEMAS).collect()}
+    assert got == {"a": "no result", "b": "refers to no earlier call: d", "c": "no result", "d": "no result",
+                   "e": "refers to no earlier call: a", "f": "no result", "g": "no result"}

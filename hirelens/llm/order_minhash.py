@@ -113,11 +113,15 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     before = ranked.select(F.when(F.col("seq") == last, 1).otherwise(F.col("seq") + 1).alias("seq"),
                            F.col("doc_id").alias("before"), F.floor(F.col("size") / 3).cast("int").alias("room"))
     follows = ranked.select("doc_id", "seq").join(before, "seq").drop("seq")
-    heads = texts.join(follows, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(
+    # Both joins below read the same texts by id, so Spark shuffles them once.
+    known = texts.where("doc_id is not null")
+    heads = known.join(follows, "doc_id").groupBy(F.col("before").alias("doc_id")).agg(
         F.min(F.col("text").substr(F.lit(1), F.col("room"))).alias("head"))
     size = F.char_length("text")
     third = F.floor(size / 3).cast("int")
-    edited = texts.join(heads, "doc_id", "left").select(
+    headed = known.join(heads, "doc_id", "left").unionByName(
+        texts.where("doc_id is null").withColumn("head", F.lit(None).cast("string")))
+    edited = headed.select(
         "doc_id", "text", size.cast("long").alias("n_chars"), F.concat(
             F.col("text").substr(F.lit(1), size - third),
             F.coalesce(F.col("head"), F.lit("")).substr(F.lit(1), third)).alias("edited"))

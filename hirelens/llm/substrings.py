@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from hirelens.llm.texts import map_values, or_empty, store
 from hirelens.llm.windows import blocks, hash_windows, hash_words, mix, split_words
+from hirelens.operators.joins import spread_join
 
 # Names a text: rows may share an id.
 KEY = ["doc_id", "version"]
@@ -48,16 +49,20 @@ def index_blocks(docs: DataFrame, width: int) -> DataFrame:
     return lists.select(*KEY, F.inline(F.arrays_zip("start", "windows", "anchor", "digest")))
 
 
-def boundary_windows(docs: DataFrame, parts: DataFrame, width: int) -> DataFrame:
-    """Both hashes of every window in the listed blocks: ``KEY``, ``start, first, second``."""
+def boundary_windows(rows: DataFrame, parts: DataFrame, width: int) -> DataFrame:
+    """Both hashes of every window in the listed blocks: ``KEY``, ``start, first, second``.
+
+    The text is in ``_row``, which is taken whole, as in the last join of all,
+    so that Spark shuffles the rows once for both.
+    """
     listed = parts.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows")).alias("parts"))
-    joined = docs.join(listed, KEY).select(*KEY, F.struct("text", "parts").alias("value"))
+    joined = rows.join(listed, KEY).select(*KEY, F.struct("_row", "parts").alias("value"))
 
     def make():
         def work(values: list[dict]) -> list:
             columns = [], [], []
             for value in values:
-                hashes = hash_words(split_words(value["text"]))
+                hashes = hash_words(split_words(value["_row"]["text"] or ""))
                 places = np.concatenate([np.arange(p["start"], p["start"] + p["windows"])
                                          for p in value["parts"]])
                 columns[0].append(places.astype(np.int32))
@@ -73,21 +78,26 @@ def boundary_windows(docs: DataFrame, parts: DataFrame, width: int) -> DataFrame
     return lists.select(*KEY, F.inline(F.arrays_zip("start", "first", "second")))
 
 
-def duplicate_windows(docs: DataFrame, width: int) -> DataFrame:
-    """Runs of windows that also start in a text with a smaller id: ``KEY``, ``start, windows``."""
-    docs = docs.where("doc_id is not null")
+def duplicate_windows(docs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """Runs of windows that also start in a text with a smaller id: ``KEY``, ``start, windows``.
+
+    ``docs`` has ``KEY`` and ``text``, ``rows`` the same texts in ``_row``.
+    """
     indexed = store(index_blocks(docs, width), "substring-blocks")
     common = (indexed.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
               .where("a < b").select("anchor"))
-    shared = store(indexed.join(common, "anchor"), "shared-blocks")
-    first = shared.groupBy("anchor", "digest").agg(
-        F.min(F.struct(*KEY, "start", "windows")).alias("first"))
-    placed = shared.join(first, ["anchor", "digest"])
-    whole = placed.where("first.doc_id < doc_id").select(*KEY, "start", "windows")
-    several = first.groupBy("anchor").count().where("count > 1").select("anchor")
+    # A common passage puts its anchor into a large part of all texts.
+    shared = store(spread_join(indexed, common, "anchor", "doc_id").select(
+        *KEY, "start", "windows", F.struct("anchor", "digest").alias("block")), "shared-blocks")
+    first = store(shared.groupBy("block").agg(F.min("doc_id").alias("first")).select(
+        "block", "first", F.col("block.anchor").alias("anchor")), "first-blocks")
+    several = first.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("varies"))
+    varying = spread_join(first, several, "anchor", "block", "left").select("block", "first", "varies")
+    placed = spread_join(shared, varying, "block", "doc_id")
+    whole = placed.where("first < doc_id").select(*KEY, "start", "windows")
     # A text may hold a block many times; each can contain part of an earlier passage.
-    parts = placed.where("first.doc_id = doc_id").join(several, "anchor").select(*KEY, "start", "windows")
-    windows = boundary_windows(docs, parts, width)
+    parts = placed.where("first = doc_id and varies").select(*KEY, "start", "windows")
+    windows = boundary_windows(rows, parts, width)
     earliest = windows.groupBy("first", "second").agg(F.min("doc_id").alias("earliest"))
     partly = (windows.join(earliest, ["first", "second"]).where("earliest < doc_id")
               .select(*KEY, "start", F.lit(1).alias("windows")))
@@ -107,13 +117,15 @@ def remove_duplicate_substrings(docs: DataFrame, width: int = 50,
     """
     keep = [c for c in keep if c not in ("n_words", "n_removed", "kept")]
     filled = or_empty("text")
-    texts = docs.select("doc_id", filled.alias("text"), F.xxhash64(filled).alias("version"))
-    factors = duplicate_windows(texts, width).groupBy(*KEY).agg(
+    known = docs.where("doc_id is not null")
+    texts = known.select("doc_id", filled.alias("text"), F.xxhash64(filled).alias("version"))
+    row = F.struct(*dict.fromkeys([*keep, "text"])).alias("_row")
+    rows = known.select("doc_id", F.xxhash64(filled).alias("version"), row)
+    factors = duplicate_windows(texts, rows, width).groupBy(*KEY).agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("counts"))
-    # Each text crosses the shuffle once, also where it is among the kept columns.
-    whole = docs.select("doc_id", F.xxhash64(filled).alias("version"),
-                        F.struct(*dict.fromkeys([*keep, "text"])).alias("_row"))
-    joined = whole.join(factors, KEY, "left").select(
+    cut = rows.join(factors, KEY, "left").select("_row", "starts", "counts")
+    uncut = docs.where("doc_id is null").select(row, *[F.lit(None).cast("array<int>").alias(c) for c in ("starts", "counts")])
+    joined = cut.unionByName(uncut).select(
         *[F.col("_row")[c].alias(c) for c in keep],
         F.struct(or_empty("_row.text").alias("text"), "starts", "counts").alias("_words"))
 

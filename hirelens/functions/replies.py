@@ -33,8 +33,9 @@ RESULT = T.StructType([
     T.StructField("detailed_scoring", T.StringType())])
 PARTS = T.StructType([
     T.StructField("outcome", T.StringType()), T.StructField("n_results", T.IntegerType()),
-    T.StructField("results", T.ArrayType(RESULT))])
-_ARROW_PARTS = pa.struct([("outcome", pa.string()), ("n_results", pa.int32()), ("results", pa.list_(pa.struct([
+    T.StructField("model_version", T.StringType()), T.StructField("results", T.ArrayType(RESULT))])
+_ARROW_PARTS = pa.struct([("outcome", pa.string()), ("n_results", pa.int32()), ("model_version", pa.string()), (
+    "results", pa.list_(pa.struct([
     ("id", pa.string()), ("score", pa.float64()), ("confidence", pa.float64()), ("consistency", pa.float64()),
     ("detailed_scoring", pa.string())])))])
 
@@ -75,21 +76,23 @@ def result_fields(item: dict) -> dict:
 
 
 def parse_reply(body: str | None) -> dict:
-    """Outcome, number of score rows and their fields for one reply body."""
-    malformed = {"outcome": "malformed", "n_results": 0, "results": []}
+    """Outcome, number of score rows and their fields for one reply body, and the scorer's version, '' if unnamed."""
+    malformed = {"outcome": "malformed", "n_results": 0, "model_version": "", "results": []}
     try:
         top = json.loads(body, parse_float=WrittenNumber)
     except (ValueError, TypeError, RecursionError):
         return malformed
     if not isinstance(top, dict):
         return malformed
+    version = top.get("model_version")
+    malformed["model_version"] = encodable(version) if isinstance(version, str) else ""
     found = top.get("results", [])
     if found in ([], {}, ""):
         return {**malformed, "outcome": "empty"}
     if not isinstance(found, list):
         return malformed
     n = next((i for i, item in enumerate(found) if not isinstance(item, dict)), len(found))
-    return {"outcome": "ok" if n == len(found) else "malformed", "n_results": n,
+    return {**malformed, "outcome": "ok" if n == len(found) else "malformed", "n_results": n,
             "results": [*map(result_fields, found[:n])]}
 
 
@@ -100,7 +103,7 @@ def _parse(bodies: pa.Array) -> pa.Array:
 
 
 def reply_parts(body: Column) -> Column:
-    """Struct ``(outcome, n_results, results)`` for a reply body."""
+    """Struct ``(outcome, n_results, model_version, results)`` for a reply body."""
     return _parse(body)
 
 

@@ -3,9 +3,12 @@ download health, shared links, the fetch worklist and CV enrichment of records."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.functions.scripts import main_script
 from hirelens.functions.text import clean_text, normalize_cv_text, trim_whitespace
 
 
@@ -48,6 +51,18 @@ def latest_cv_per_url(attempts: DataFrame) -> DataFrame:
                          F.col("_last.fetched_at").alias("last_fetched_at"))
 
 
+def cv_text_language_mix(logs: list[DataFrame], scripts: list[str]) -> DataFrame:
+    """How many current CV texts are written in each script, over several tables of attempts.
+
+    Only the name of a text's script is shuffled.  A URL in two logs counts once for each.
+    """
+    current = [latest_cv_per_url(log.withColumn("text", main_script(F.col("text"), scripts))).where("not failed").select("text")
+               for log in logs]
+    counts = reduce(DataFrame.unionAll, current).groupBy(F.col("text").alias("script")).agg(F.count(F.lit(1)).alias("n_texts"))
+    # One row per script, so a single window is small.
+    return counts.withColumn("share", F.col("n_texts") / F.sum("n_texts").over(Window.partitionBy()))
+
+
 def url_host(url):
     """Lower-cased host between '://' and the next '/', '?' or end; null without '://'."""
     trimmed = trim_whitespace(url)

@@ -13,10 +13,11 @@ from hirelens.operators.joins import as_of_join
 
 
 def classified(replies: DataFrame) -> DataFrame:
-    """Replies with ``outcome``, ``n_results`` and the fields of the kept result elements."""
+    """Replies with ``outcome``, ``n_results``, ``model_version`` and the fields of the kept result elements."""
     return (replies.withColumn("_r", reply_parts(F.col("body")))
                    .withColumn("outcome", F.col("_r.outcome"))
                    .withColumn("n_results", F.col("_r.n_results"))
+                   .withColumn("model_version", F.col("_r.model_version"))
                    .withColumn("results", F.col("_r.results"))
                    .drop("_r"))
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelens.functions.scripts import script_names
 from hirelens.functions.status import REJECT_FIRST_RANKS
 from hirelens.operators import cohort as co
 from hirelens.operators import cvs, funnel, isotonic, jobs as jb, profile, replies as rp
 from hirelens.operators import score_reviews as sr
+from hirelens.operators import scorer_comparisons as comparisons
 from hirelens.operators import scores as sc
 from hirelens.operators import submissions as sb
 from hirelens.plans.records import prepare_cohort as _prepare
@@ -171,6 +173,12 @@ def latest_cv_per_url(spark: SparkSession, base_dir: str) -> DataFrame:
     return cvs.latest_cv_per_url(cvs.extract_attempts(tb.cv_files(spark, base_dir)))
 
 
+def cv_text_language_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The scripts that CVs are written in, those of the international sites included."""
+    logs = [cvs.extract_attempts(log(spark, base_dir)) for log in (tb.cv_files, tb.cv_files_intl)]
+    return cvs.cv_text_language_mix(logs, script_names(spark))
+
+
 def cv_fetch_health_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
     return cvs.cv_fetch_health_by_host(tb.cv_files(spark, base_dir))
 
@@ -282,6 +290,16 @@ def subscore_hire_separation(spark: SparkSession, base_dir: str) -> DataFrame:
                                        best_status_per_pair(spark, base_dir))
 
 
+def compare_scorer_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every two versions of the scorer on the pairs that both have scored."""
+    return comparisons.compare_scorer_versions(tb.match_replies(spark, base_dir), best_status_per_pair(spark, base_dir))
+
+
+def later_hires_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well scores foretell hires, among candidates at the same hiring stage."""
+    return comparisons.later_hires_by_stage(tb.match_replies(spark, base_dir), tb.submissions(spark, base_dir))
+
+
 def top_candidates_per_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sc.top_candidates_per_job(rp.latest_reply_per_pair(tb.match_replies(spark, base_dir)),
                                      co.best_status_per_pair(tb.submissions(spark, base_dir)))

@@ -56,6 +56,7 @@ TABLES = {
     "jobs": JOBS,
     "people": PEOPLE,
     "cv_files": CV_FILES,
+    "cv_files_intl": CV_FILES,
     "match_replies": MATCH_REPLIES,
 }
 

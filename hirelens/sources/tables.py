@@ -32,5 +32,9 @@ def cv_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "cv_files")
 
 
+def cv_files_intl(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "cv_files_intl")
+
+
 def match_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "match_replies")

@@ -119,6 +119,19 @@ def replace_rows(spark: SparkSession, table: str, rows: DataFrame, keys: list[st
     update_stored(spark, table, rows, newest_rows(keys))
 
 
+def replace_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Publish ``rows`` as the whole table; readers see the old rows or the new ones, never a mixture."""
+    added = _write_folder(rows, table)
+    while not add_version(spark, table, live_folders(spark, table)[0] + 1, [added]):
+        pass
+
+
+def read_whole(spark: SparkSession, table: str) -> DataFrame | None:
+    """The rows of a table that is only ever replaced; None before the first time."""
+    folders = live_folders(spark, table)[1]
+    return _read_folders(spark, table, folders).drop(CHANGE) if folders else None
+
+
 def unused_folders(spark: SparkSession, table: str, versions: int = 1) -> list[str]:
     """Folders that none of the latest ``versions`` versions needs.
 

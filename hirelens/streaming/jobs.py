@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelens.functions.status import best_status_key, is_technical, status_rank
 from hirelens.functions.time import utc_date, utc_hour
-from hirelens.operators.cohort import keyed_submissions
+from hirelens.operators.cohort import COHORT_ORDER, keyed_submissions
+from hirelens.operators.ordering import first_k
 from hirelens.operators.replies import classified
 from hirelens.operators.submissions import is_late
 from hirelens.schemas import MATCH_REPLIES, SUBMISSIONS
@@ -114,6 +115,41 @@ def run_cohort(events: DataFrame, jobs: DataFrame, people: DataFrame, table_path
                         available_now)
 
 
+def better_list(current: DataFrame | None, changed: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` pairs of a list and of newly changed pairs, each with its better status.
+
+    A pair's status only ever improves.  So one that left the list stays behind ``k``
+    others until it changes itself, and no pair outside the list needs to be looked at again.
+    """
+    order = [F.col(c) for c in COHORT_ORDER]
+    first = changed.orderBy(*order).limit(k)
+    both = first if current is None else first.unionByName(current.drop("seq"))
+    best = F.min_by(F.struct("submission_type", "status_rank"), best_status_key(F.col("submission_type"), F.col("status_rank")))
+    pairs = both.groupBy(*PAIR, "job_name").agg(best.alias("_b")).select(*PAIR, "job_name", "_b.*")
+    return first_k(pairs, order, k).select("seq", *PAIR, "job_name", "submission_type", "status_rank")
+
+
+def run_top_k_cohort(events: DataFrame, jobs: DataFrame, people: DataFrame, table_path: str, checkpoint: str,
+                     k: int = 100, ranks: dict | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep the ``k`` cohort pairs that got furthest current in the table at ``table_path``.
+
+    Every batch publishes a whole new list; repeating a batch gives the same one.
+    Read it with ``read_top_k_cohort``.
+    """
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        stored.replace_table(spark, table_path, better_list(stored.read_whole(spark, table_path), batch, k))
+
+    writer = (cohort_updates(events, jobs, people, ranks).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_top_k_cohort(spark: SparkSession, table_path: str) -> DataFrame:
+    """The list as the latest batch left it."""
+    return stored.read_whole(spark, table_path)
+
+
 def run_dedupe(events: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each submission id once to the clean event table at ``out_path``."""
     writer = (distinct_event_stream(events)

@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.functions.text import normalize_cv_text
+from hirelens.operators.cvs import url_host
+from hirelens.operators.ordering import with_order_seq
+from hirelens.plans.ledger import recorded_calls
 
 FETCH_TIMEOUT_S = 60
 # Calls that one task makes, and documents that it holds before passing them on.
 CALLS_PER_TASK = 500
 ROWS_AT_A_TIME = 16
+# Downloads from one host at the same time.
+CALLS_PER_HOST = 20
 
 FETCHED = T.StructType([
     T.StructField("url", T.StringType()),
@@ -94,6 +99,44 @@ def fetch_documents(urls: DataFrame, fetcher_factory: Callable[[], Callable] | N
     return distinct.mapInPandas(run, FETCHED)
 
 
+def host_schedule(urls: DataFrame, per_host: int = CALLS_PER_HOST) -> DataFrame:
+    """Distinct URLs with their ``host``, ``wave`` and ``lane``: a wave has one URL in each of a host's lanes.
+
+    URLs are numbered in one global order, from which each host's first number is
+    taken off, so no task orders all URLs of a large host.
+    """
+    hosts = with_order_seq(urls.select("url", url_host(F.col("url")).alias("host")).distinct(), [F.col("host"), F.col("url")])
+    first = hosts.groupBy(F.col("host").alias("_host")).agg(F.min("seq").alias("_first"))
+    place = F.col("seq") - F.col("_first")
+    return hosts.join(first, F.col("host").eqNullSafe(F.col("_host"))).select(
+        "url", "host", (F.floor(place / per_host) + 1).cast("int").alias("wave"), (place % per_host).cast("int").alias("lane"))
+
+
+def fetch_by_host(schedule: DataFrame, ledger: str, fetcher_factory: Callable[[], Callable] | None = None,
+                  partitions: int | None = None) -> DataFrame:
+    """Download the URLs of a ``host_schedule``, never more of a host at once than it has lanes.
+
+    A lane stays in one task, which calls its URLs one after another by wave, while
+    the lanes of a large host spread over many tasks.  Answers go to the ledger
+    at once, so a restarted run does not call their URLs again.
+    """
+    factory = fetcher_factory or http_fetcher
+    if not partitions:
+        partitions = max(schedule.sparkSession.sparkContext.defaultParallelism, -(-schedule.count() // CALLS_PER_TASK))
+
+    def caller():
+        fetch = factory()
+
+        def call(row: dict) -> dict:
+            status, content_type, body, error = fetch(row["url"])
+            return {"url": row["url"], "fetched_at": datetime.datetime.now(datetime.timezone.utc), "http_status": status,
+                    "content_type": content_type, "body": body, "error": error}
+        return call
+
+    dealt = schedule.repartition(partitions, "host", "lane").sortWithinPartitions("wave")
+    return recorded_calls(dealt, ["url"], caller, FETCHED, ledger)
+
+
 def utf8_extractor() -> Callable[[bytes, str | None], str]:
     """Text of a plain-text document; raises on bytes that are not UTF-8."""
     def extract(body: bytes, content_type: str | None) -> str:

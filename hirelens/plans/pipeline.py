@@ -19,8 +19,8 @@ from hirelens.functions.text import clean_text
 from hirelens.operators import cvs, replies as rp
 from hirelens.operators.cohort import cohort_keys, cohort_pairs, top_k_cohort
 from hirelens.operators.submissions import split_ingest
-from hirelens.plans import reports
-from hirelens.plans.documents import extract_documents, fetch_documents
+from hirelens.plans import merges, reports
+from hirelens.plans.documents import CALLS_PER_HOST, extract_documents, fetch_by_host, fetch_documents, host_schedule
 from hirelens.plans.runs import Run
 from hirelens.plans.scoring import as_reply_log, send_requests
 from hirelens.schemas import CV_FILES, ENRICHED_RECORD, PREPARED_RECORD, PREPARED_RECORD_FIELDS, SUBMISSIONS
@@ -131,6 +131,29 @@ def fetch_cv_documents(spark: SparkSession, base_dir: str, out_dir: str | None =
     return _stage(fetch_documents(urls, fetcher_factory, partitions), f"{out}/documents")
 
 
+def fetch_missing_cvs(spark: SparkSession, base_dir: str, attempts: DataFrame, texts_table: str, out_dir: str | None = None,
+                      fetcher: Callable[[DataFrame], DataFrame] | None = None, per_host: int = CALLS_PER_HOST) -> DataFrame:
+    """Download the CVs that the cohort still lacks after ``attempts``, and merge them into ``texts_table``.
+
+    ``fetcher`` answers a table of ``url, host, wave, lane`` with rows of ``url, fetched_at,
+    http_status, content_type, body, error``, at most one for each URL; the default calls the URLs
+    themselves.  Given the same ``out_dir``, a run that broke off goes on without repeating a
+    finished call.  The texts are those that ``merges.read_latest_cv`` reads.
+    """
+    out = _out(spark, out_dir, "fetch_missing_cvs")
+    run = Run(spark, out, {"tables": base_dir, "per_host": per_host})
+    people = tb.people(spark, base_dir)
+    due = lambda: cvs.cv_fetch_worklist(cohort_pairs(tb.submissions(spark, base_dir), tb.jobs(spark, base_dir), people),
+                                        people, cvs.extract_attempts(attempts))
+    schedule = run.stage("schedule", lambda: host_schedule(due(), per_host))
+    fetch = fetcher or (lambda urls: fetch_by_host(urls, f"{out}/ledger"))
+    answers = run.stage("answers", lambda: fetch(schedule).withColumn("fetch_id", F.xxhash64("url", "fetched_at")))
+    merges.merge_latest_cv(spark, texts_table, answers)
+    texts = cvs.extract_attempts(answers.withColumn("url", F.struct("url", "http_status"))).select("url.*", "text", "failed")
+    return schedule.drop("lane").join(texts, "url", "left").select(
+        "url", "host", "wave", "http_status", "text", F.coalesce("failed", F.lit(True)).alias("failed"))
+
+
 def _send_and_store(enriched: DataFrame, out: str, transport_factory, partitions) -> DataFrame:
     requests = enriched.select("person_id", "job_id", match_request().alias("request"))
     return _stage(send_requests(requests, transport_factory, partitions), f"{out}/calls")

@@ -125,6 +125,15 @@ def pairs_needing_scoring(cohort: DataFrame, latest: DataFrame) -> DataFrame:
                     F.coalesce(F.col("n_calls"), F.lit(0)).cast("bigint").alias("n_calls")))
 
 
+def scoring_reasons(cohort: DataFrame, latest: DataFrame, stale: DataFrame) -> DataFrame:
+    """Why each cohort pair is to be scored: ``new``, ``failed`` or ``changed``; null if its score still holds."""
+    pair = ["person_id", "job_id"]
+    joined = cohort.select(*pair).join(latest.select(*pair, "outcome"), pair, "left").join(
+        stale.select(*pair, F.lit(True).alias("_stale")), pair, "left")
+    reason = F.when(F.col("outcome").isNull(), "new").when(F.col("outcome") != "ok", "failed").when(F.col("_stale"), "changed")
+    return joined.select(*pair, reason.alias("reason"))
+
+
 def unscored_cohort_report(cohort: DataFrame, enriched: DataFrame, latest: DataFrame) -> DataFrame:
     """Per cohort job: pairs, pairs with CV text, pairs called and pairs with a usable score."""
     pairs = cohort.select("person_id", "job_id")

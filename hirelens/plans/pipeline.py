@@ -22,7 +22,7 @@ from hirelens.operators.submissions import split_ingest
 from hirelens.plans import merges, reports
 from hirelens.plans.documents import CALLS_PER_HOST, extract_documents, fetch_by_host, fetch_documents, host_schedule
 from hirelens.plans.runs import Run
-from hirelens.plans.scoring import as_reply_log, send_requests
+from hirelens.plans.scoring import as_reply_log, send_recorded, send_requests
 from hirelens.schemas import CV_FILES, ENRICHED_RECORD, PREPARED_RECORD, PREPARED_RECORD_FIELDS, SUBMISSIONS
 from hirelens.session import run_folder
 from hirelens.sources import tables as tb
@@ -93,12 +93,16 @@ def enrich_cv_text(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return enriched.select("person_id", "job_id", "cv_url", "cv_status", "cvtext")
 
 
-def stale_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cohort pairs to score again: their job, candidate or CV changed since their latest usable reply."""
+def stale_scores(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                 replies: DataFrame | None = None) -> DataFrame:
+    """Cohort pairs to score again: their job, candidate or CV changed since their latest usable reply.
+
+    ``replies`` is the reply log to go by, if it is not the one in the tables.
+    """
     out = _out(spark, out_dir, "stale_scores")
     subs, jobs, people = (read(spark, base_dir) for read in (tb.submissions, tb.jobs, tb.people))
     pairs = cohort_pairs(subs, jobs, people).select("person_id", "job_id")
-    scored = (pairs.join(rp.scored_at(tb.match_replies(spark, base_dir)), ["person_id", "job_id"])
+    scored = (pairs.join(rp.scored_at(replies or tb.match_replies(spark, base_dir)), ["person_id", "job_id"])
               .join(jobs.select(F.col("id").alias("job_id"), F.col("updated_at").alias("job_updated_at")), "job_id")
               .join(people.select(F.col("id").alias("person_id"), F.col("updated_at").alias("person_updated_at"),
                                   clean_text(F.col("cv_url")).alias("cv_url")), "person_id"))
@@ -168,6 +172,41 @@ def score_pairs(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     return _send_and_store(enriched, out, transport_factory, partitions)
 
 
+def refresh_scores(spark: SparkSession, base_dir: str, replies: DataFrame, results_table: str, out_dir: str | None = None,
+                   scorer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Score the cohort pairs that are new, failed or changed, going by the log ``replies``.
+
+    The answers are merged into ``results_table`` (see ``merges.merge_latest_reply``), which
+    holds the results of that log, and appended to the text report.  ``scorer``
+    answers a table of ``person_id, job_id, request`` with rows shaped like the reply
+    log; the default calls the scoring service.  Given the same ``out_dir``, a run
+    that broke off goes on without sending an answered pair again.  Returns every
+    cohort pair with the reason why it was sent, if it was, and its current result.
+    """
+    out, pair = _out(spark, out_dir, "refresh_scores"), ["person_id", "job_id"]
+    run = Run(spark, out, {"tables": base_dir, "results": results_table})
+    tables = [read(spark, base_dir) for read in (tb.submissions, tb.jobs, tb.people)]
+    reasons = run.stage("reasons", lambda: rp.scoring_reasons(
+        cohort_pairs(*tables), rp.latest_reply_per_pair(replies), stale_scores(spark, base_dir, out, replies)))
+    due = reasons.where("reason is not null").select(*pair)
+    requests = run.stage("requests", lambda: cvs.enrich_cv_text(
+        reports.prepared_records(spark, base_dir).join(due, pair, "left_semi"),
+        cvs.extract_attempts(tb.cv_files(spark, base_dir))).select(*pair, match_request().alias("request")))
+    send = scorer or (lambda asked: as_reply_log(send_recorded(asked, f"{out}/ledger")))
+    answers = run.stage("answers", lambda: send(requests))
+    merges.merge_latest_reply(spark, results_table, answers)
+    run.stage("blocks", lambda: _reported(answers, out))
+    current = merges.read_latest_reply(spark, results_table).select(*pair, "reply_id", "outcome", "top_score")
+    return reasons.join(current, pair, "left")
+
+
+def _reported(replies: DataFrame, out: str) -> DataFrame:
+    """The replies' text blocks, appended to the report."""
+    blocks = rp.render_score_report(replies)
+    append_report(blocks, f"{out}/report")
+    return blocks
+
+
 def score_and_report(spark: SparkSession, base_dir: str, enriched_path: str | None = None,
                      out_dir: str | None = None, transport_factory: Callable | None = None,
                      partitions: int | None = None) -> DataFrame:
@@ -240,13 +279,7 @@ def validate_top_k(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     requests = enriched.select(*pair, match_request().alias("request"))
     answer = scorer or (lambda asked: rp.logged_replies(asked, tb.match_replies(spark, base_dir)))
     replies = run.stage("replies", lambda: answer(requests))
-
-    def report() -> DataFrame:
-        blocks = rp.render_score_report(replies)
-        append_report(blocks, f"{out}/report")
-        return blocks
-
-    run.stage("blocks", report)
+    run.stage("blocks", lambda: _reported(replies, out))
     scored = rp.reply_scores(replies).select(*pair, "http_status", "outcome", "top_score")
     return (cohort.join(enriched.select(*pair, "cv_status"), pair, "left").join(scored, pair, "left")
             .select("seq", *pair, "submission_type", "cv_status", "http_status",

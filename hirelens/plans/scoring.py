@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.plans.documents import spread_calls
+from hirelens.plans.ledger import recorded_calls
 
 DEFAULT_ENDPOINT = "http://localhost:8080/match"
 REQUEST_TIMEOUT_S = 60
@@ -54,6 +55,25 @@ def http_transport(endpoint: str = DEFAULT_ENDPOINT, timeout: float = REQUEST_TI
     return send
 
 
+def send_recorded(requests: DataFrame, ledger: str, transport_factory: Callable[[], Callable] | None = None,
+                  partitions: int | None = None) -> DataFrame:
+    """Like ``send_requests``, with each answer on record at once: a pair in the ledger is not sent again."""
+    factory = transport_factory or http_transport
+
+    def caller():
+        send = factory()
+
+        def call(row: dict) -> dict:
+            started, at = time.monotonic(), datetime.datetime.now(datetime.timezone.utc)
+            status, body, error = send(row["request"])
+            return {"person_id": row["person_id"], "job_id": row["job_id"], "requested_at": at, "http_status": status,
+                    "body": body, "latency_ms": int((time.monotonic() - started) * 1000), "error": error}
+        return call
+
+    rows = spread_calls(requests.select("person_id", "job_id", "request"), partitions)
+    return recorded_calls(rows, ["person_id", "job_id"], caller, SENT, ledger)
+
+
 def send_requests(requests: DataFrame, transport_factory: Callable[[], Callable] | None = None,
                   partitions: int | None = None) -> DataFrame:
     """One call per ``(person_id, job_id, request)`` row; status, body, latency or error.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.plans import merges, pipeline
 from hirelens.plans.documents import fetch_by_host, host_schedule
+from hirelens.plans.scoring import send_recorded
 from hirelens.sources import tables as tb
 
 
@@ -88,3 +89,20 @@ def test_missing_cvs_reach_the_stored_texts(spark, odd_dir, tmp_path):
 def _made(folder):
     folder.mkdir()
     return str(folder)
+
+
+def test_answered_pairs_are_not_sent_again(spark, tmp_path):
+    notes = _made(tmp_path / "sent")
+
+    def transport():
+        def send(request):
+            open(f"{notes}/{request}-{time.time_ns()}", "w").close()
+            return (200, '{"results": []}', None) if request != "2" else (None, None, "TimeoutError")
+        return send
+
+    requests = lambda n: spark.range(n).selectExpr("id as person_id", "id * 2 as job_id", "string(id) as request")
+    first = {r.person_id: r for r in send_recorded(requests(6), f"{tmp_path}/ledger", transport, 3).collect()}
+    again = {r.person_id: r for r in send_recorded(requests(9), f"{tmp_path}/ledger", transport, 5).collect()}
+    assert len(first) == 6 and len(again) == 9 == len(os.listdir(notes))
+    assert all(again[i] == row for i, row in first.items())
+    assert first[2].error == "TimeoutError" and first[2].http_status is None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ def with_order_seq(df: DataFrame, order: list[Column], name: str = "seq") -> Dat
                   .drop("_mid", "_p", "_off"))
 
 
+def with_group_seq(df: DataFrame, group: list[str], order: list[Column], name: str = "seq") -> DataFrame:
+    """Add ``name`` numbering the rows of each group from 1 in ``order``; null is a group like any other.
+
+    Rows are numbered in one global order, from which each group's first number
+    is taken off, so no task orders all rows of a large group.
+    """
+    numbered = with_order_seq(df, [*map(F.col, group), *order], "_seq")
+    first = numbered.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(F.min("_seq").alias("_first"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group])
+    return numbered.join(first, same).select(*df.columns, (F.col("_seq") - F.col("_first") + 1).alias(name))
+
+
 def first_k(df: DataFrame, order: list[Column], k: int, name: str = "seq") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1.
 

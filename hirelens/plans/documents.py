@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from hirelens.functions.text import normalize_cv_text
 from hirelens.operators.cvs import url_host
-from hirelens.operators.ordering import with_order_seq
+from hirelens.operators.ordering import with_group_seq
 from hirelens.plans.ledger import recorded_calls
 
 FETCH_TIMEOUT_S = 60
@@ -102,13 +102,11 @@ def fetch_documents(urls: DataFrame, fetcher_factory: Callable[[], Callable] | N
 def host_schedule(urls: DataFrame, per_host: int = CALLS_PER_HOST) -> DataFrame:
     """Distinct URLs with their ``host``, ``wave`` and ``lane``: a wave has one URL in each of a host's lanes.
 
-    URLs are numbered in one global order, from which each host's first number is
-    taken off, so no task orders all URLs of a large host.
+    URLs without a host count as one host.
     """
-    hosts = with_order_seq(urls.select("url", url_host(F.col("url")).alias("host")).distinct(), [F.col("host"), F.col("url")])
-    first = hosts.groupBy(F.col("host").alias("_host")).agg(F.min("seq").alias("_first"))
-    place = F.col("seq") - F.col("_first")
-    return hosts.join(first, F.col("host").eqNullSafe(F.col("_host"))).select(
+    hosts = urls.select("url", url_host(F.col("url")).alias("host")).distinct()
+    place = F.col("seq") - 1
+    return with_group_seq(hosts, ["host"], [F.col("url")]).select(
         "url", "host", (F.floor(place / per_host) + 1).cast("int").alias("wave"), (place % per_host).cast("int").alias("lane"))
 
 

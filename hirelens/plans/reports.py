@@ -17,6 +17,7 @@ from hirelens.operators import score_reviews as sr
 from hirelens.operators import scorer_comparisons as comparisons
 from hirelens.operators import scores as sc
 from hirelens.operators import submissions as sb
+from hirelens.operators import validation_sets as draws
 from hirelens.plans.records import prepare_cohort as _prepare
 from hirelens.sources import tables as tb
 
@@ -111,6 +112,11 @@ def reprioritized_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return co.cohort_keys(*_three(spark, base_dir), ranks=REJECT_FIRST_RANKS)
 
 
+def balanced_validation_set(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Equally many hired and rejected cohort pairs of every job, with their weights."""
+    return draws.balanced_validation_set(co.cohort_pairs(*_three(spark, base_dir)), pair_status_history(spark, base_dir), seed)
+
+
 def prepared_records(spark: SparkSession, base_dir: str, k: int | None = None,
                      ranks: dict | None = None) -> DataFrame:
     """The request-ready record of every cohort pair, or of the top ``k``, not yet stored.

@@ -8,6 +8,7 @@ number rows or compare with overall means run a first pass at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.functions.scripts import script_names
 from hirelens.functions.status import REJECT_FIRST_RANKS
@@ -19,6 +20,7 @@ from hirelens.operators import scores as sc
 from hirelens.operators import submissions as sb
 from hirelens.operators import validation_sets as draws
 from hirelens.plans.records import prepare_cohort as _prepare
+from hirelens.session import run_folder
 from hirelens.sources import tables as tb
 
 TOP_K = 100
@@ -205,9 +207,14 @@ def duplicate_cv_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_records(spark: SparkSession, base_dir: str, k: int | None = None,
                      ranks: dict | None = None) -> DataFrame:
-    """Prepared records with CV status and text from the download log, not yet stored."""
-    return cvs.enrich_cv_text(prepared_records(spark, base_dir, k, ranks),
-                              cvs.extract_attempts(tb.cv_files(spark, base_dir)))
+    """Prepared records with CV status and text from the download log, not yet stored.
+
+    The texts are stored by link first, so that adaptive execution can split the records
+    of a link that many people share.
+    """
+    path = f"{run_folder(spark, 'enriched_records')}/cv_text_by_url"
+    cvs.cv_text_by_clean_url(cvs.extract_attempts(tb.cv_files(spark, base_dir))).write.parquet(path)
+    return cvs.attach_cv_text(prepared_records(spark, base_dir, k, ranks), spark.read.parquet(path))
 
 
 def cv_job_skill_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,7 +260,9 @@ def pairs_needing_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unscored_cohort_report(spark: SparkSession, base_dir: str) -> DataFrame:
     s, j, p = _three(spark, base_dir)
-    return rp.unscored_cohort_report(co.cohort_pairs(s, j, p), enriched_records(spark, base_dir),
+    # Only whether there is a text matters, so none is shuffled.
+    attempts = cvs.extract_attempts(tb.cv_files(spark, base_dir)).withColumn("text", F.lit(None).cast("string"))
+    return rp.unscored_cohort_report(co.cohort_pairs(s, j, p), cvs.enrich_cv_text(prepared_records(spark, base_dir), attempts),
                                      rp.latest_reply_per_pair(tb.match_replies(spark, base_dir)))
 
 

@@ -69,33 +69,31 @@ def _band_hashes(bands: int, rows: int, seed: int = 7):
 def near_duplicate_job_postings(jobs: DataFrame, threshold: float = 0.7, bands: int = BANDS,
                                 rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """Pairs ``id_a < id_b`` with exact Jaccard similarity of at least ``threshold``."""
-    words = jobs.select("id", words_of(F.col("description")).alias("words"))
-    words = words.where(F.col("words").isNotNull())
-    sets = words.select("id", word_runs(F.col("words")).alias("runs")).where(F.col("runs").isNotNull())
-    sets = sets.withColumn("set_key", F.xxhash64("runs")).persist()
-    groups = sets.groupBy("set_key").agg(F.first("runs").alias("runs")).persist()
-    hashed = groups.select("set_key", "runs",
-                           F.transform("runs", lambda r: F.xxhash64(r)).alias("_h"))
+    words = jobs.select("id", words_of(F.col("description")).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
+    sets = words.select("id", word_runs(F.col("words")).alias("runs")).withColumn("set_key", F.xxhash64("runs"))
+    groups = sets.groupBy("set_key").agg(F.first("runs").alias("runs"), F.collect_list("id").alias("ids")).persist()
+    hashed = groups.select("set_key", F.transform("runs", lambda r: F.xxhash64(r)).alias("_h"))
     banded = hashed.select("set_key", F.posexplode(_band_hashes(bands, rows_per_band)(F.col("_h")))
                            .alias("band", "bucket")).persist()
     left = banded.select(F.col("set_key").alias("key_a"), "band", "bucket")
     right = banded.select(F.col("set_key").alias("key_b"), "band", "bucket")
-    candidates = (left.join(right, ["band", "bucket"])
+    # Spark takes arrays for small when it plans, so joins that may broadcast would send all sets through the driver.
+    candidates = (left.join(right.hint("merge"), ["band", "bucket"])
                   .where(F.col("key_a") < F.col("key_b"))
                   .select("key_a", "key_b").distinct())
     runs_a = groups.select(F.col("set_key").alias("key_a"), F.col("runs").alias("runs_a"))
     runs_b = groups.select(F.col("set_key").alias("key_b"), F.col("runs").alias("runs_b"))
     inter = F.size(F.array_intersect("runs_a", "runs_b"))
     union = F.size(F.array_union("runs_a", "runs_b"))
-    similar = (candidates.join(runs_a, "key_a").join(runs_b, "key_b")
+    similar = (candidates.join(runs_a.hint("merge"), "key_a").join(runs_b.hint("merge"), "key_b")
                .select("key_a", "key_b", (inter / union).alias("similarity"))
                .where(F.col("similarity") >= threshold))
     same = F.lit(1.0).alias("similarity")
-    members_a = sets.select(F.col("set_key").alias("key_a"), F.col("id").alias("id_x"))
-    members_b = sets.select(F.col("set_key").alias("key_b"), F.col("id").alias("id_y"))
-    across = (similar.join(members_a, "key_a").join(members_b, "key_b")
+    members_a = groups.select(F.col("set_key").alias("key_a"), F.explode("ids").alias("id_x"))
+    members_b = groups.select(F.col("set_key").alias("key_b"), F.explode("ids").alias("id_y"))
+    across = (similar.join(members_a.hint("merge"), "key_a").join(members_b.hint("merge"), "key_b")
               .select("id_x", "id_y", "similarity"))
-    within = (members_a.join(members_b, F.col("key_a") == F.col("key_b"))
+    within = (members_a.join(members_b.hint("merge"), F.col("key_a") == F.col("key_b"))
               .where(F.col("id_x") < F.col("id_y")).select("id_x", "id_y", same))
     pairs = across.unionByName(within)
     return pairs.select(F.least("id_x", "id_y").alias("id_a"), F.greatest("id_x", "id_y").alias("id_b"),

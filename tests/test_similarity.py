@@ -60,3 +60,10 @@ def test_near_duplicates_match_brute_force(spark):
         assert pair in want_07 and abs(sim - want_07[pair]) < 1e-12
     found = sum(1 for p in want_08 if p in got)
     assert found >= 0.95 * len(want_08)
+
+
+def test_no_word_runs_pass_through_the_driver(spark, tmp_path):
+    spark.createDataFrame(_postings(), "id long, description string").write.parquet(f"{tmp_path}/jobs")
+    pairs = near_duplicate_job_postings(spark.read.parquet(f"{tmp_path}/jobs"))
+    assert pairs.count() > 0
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()

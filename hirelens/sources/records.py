@@ -13,11 +13,15 @@ from pyspark.sql import types as T
 
 
 def write_records(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the rows of ``df`` as UTF-8 JSON Lines, keeping nulls and writing NaN as null."""
+    """Overwrite ``path`` with the rows of ``df`` as UTF-8 JSON Lines, keeping nulls and writing NaN as null.
+
+    The files are compressed (LZ4), since the records of a job repeat its texts.
+    """
     numbers = {name: F.when(~F.isnan(name), F.col(name)) for name, kind in df.dtypes if kind in ("float", "double")}
     (df.withColumns(numbers).write.mode("overwrite")
        .option("ignoreNullFields", "false")
        .option("encoding", "UTF-8")
+       .option("compression", "lz4")
        .json(path))
 
 

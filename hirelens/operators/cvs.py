@@ -118,9 +118,11 @@ def duplicate_cv_texts(latest: DataFrame) -> DataFrame:
             .select("text_length", "n_urls", F.sort_array("_urls").alias("urls")))
 
 
-def cv_text_by_clean_url(attempts: DataFrame) -> DataFrame:
-    """Per cleaned URL: the latest attempt's text and failure flag."""
+def cv_text_by_clean_url(attempts: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Per cleaned URL, or each of those in ``links``: the latest attempt's text and failure flag."""
     keyed = attempts.withColumn("cv_url", clean_text(F.col("url")))
+    if links is not None:
+        keyed = keyed.join(links.select("cv_url"), "cv_url", "left_semi")
     latest = _latest_by(keyed, "cv_url")
     return latest.select("cv_url", F.col("_last.text").alias("_text"),
                          F.col("_last.failed").alias("_failed"))

@@ -21,6 +21,7 @@ from hirelens.operators.cohort import cohort_keys, cohort_pairs, top_k_cohort
 from hirelens.operators.submissions import split_ingest
 from hirelens.plans import merges, reports
 from hirelens.plans.documents import CALLS_PER_HOST, extract_documents, fetch_by_host, fetch_documents, host_schedule
+from hirelens.plans.records import complete_records
 from hirelens.plans.runs import Run
 from hirelens.plans.scoring import as_reply_log, send_recorded, send_requests
 from hirelens.schemas import CV_FILES, ENRICHED_RECORD, PREPARED_RECORD, PREPARED_RECORD_FIELDS, SUBMISSIONS
@@ -45,7 +46,11 @@ def prepare_cohort(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     ``k`` keeps only the pairs that got furthest, by the status order ``ranks``.
     """
     out = _out(spark, out_dir, "prepare_cohort")
-    write_records(reports.prepared_records(spark, base_dir, k, ranks), f"{out}/records")
+    return _prepared(spark, base_dir, out, reports.cohort_links(spark, base_dir, k, ranks))
+
+
+def _prepared(spark: SparkSession, base_dir: str, out: str, links: DataFrame) -> DataFrame:
+    write_records(complete_records(links, tb.jobs(spark, base_dir)), f"{out}/records")
     return read_records(spark, f"{out}/records", PREPARED_RECORD)
 
 
@@ -82,10 +87,12 @@ def enrich_cv_text(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     CV failed or was never fetched; that table holds no CV text.
     """
     out = _out(spark, out_dir, "enrich_cv_text")
-    records = prepare_cohort(spark, base_dir, out)
+    links = reports.cohort_links(spark, base_dir)
+    _prepared(spark, base_dir, out, links)
     # Stored first, so that adaptive execution can split the records of a link that many people share.
     by_url = _stage(cvs.cv_text_by_clean_url(stored_attempts(spark, base_dir, out)), f"{out}/cv_text_by_url")
-    enriched = _stage(cvs.attach_cv_text(records, by_url), f"{out}/enriched_stage")
+    enriched = _stage(complete_records(links, tb.jobs(spark, base_dir), lambda rows: cvs.attach_cv_text(rows, by_url)),
+                      f"{out}/enriched_stage")
     write_records(enriched.select(*[f.name for f in ENRICHED_RECORD.fields]), f"{out}/enriched")
     (enriched.where(F.col("cv_status").isin("failed", "not_fetched"))
              .select("person_id", "job_id", "cv_url", "cv_status")
@@ -189,9 +196,8 @@ def refresh_scores(spark: SparkSession, base_dir: str, replies: DataFrame, resul
     reasons = run.stage("reasons", lambda: rp.scoring_reasons(
         cohort_pairs(*tables), rp.latest_reply_per_pair(replies), stale_scores(spark, base_dir, out, replies)))
     due = reasons.where("reason is not null").select(*pair)
-    requests = run.stage("requests", lambda: cvs.enrich_cv_text(
-        reports.prepared_records(spark, base_dir).join(due, pair, "left_semi"),
-        cvs.extract_attempts(tb.cv_files(spark, base_dir))).select(*pair, match_request().alias("request")))
+    requests = run.stage("requests", lambda: reports.enriched_records(spark, base_dir, only=due).select(
+        *pair, match_request().alias("request")))
     send = scorer or (lambda asked: as_reply_log(send_recorded(asked, f"{out}/ledger")))
     answers = run.stage("answers", lambda: send(requests))
     merges.merge_latest_reply(spark, results_table, answers)
@@ -239,15 +245,16 @@ def full_run(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     by default the whole cohort is scored.
     """
     out = _out(spark, out_dir, "full_run")
-    records = prepare_cohort(spark, base_dir, out, k, ranks)
+    links = reports.cohort_links(spark, base_dir, k, ranks)
+    _prepared(spark, base_dir, out, links)
     # Records hold cleaned links; downloads need them as stored.
-    links = tb.people(spark, base_dir).where(F.col("cv_url") != "").select(
+    urls = tb.people(spark, base_dir).where(F.col("cv_url") != "").select(
         F.col("id").alias("person_id"), F.col("cv_url").alias("url"))
-    wanted = links.join(records.select("person_id").distinct(), "person_id", "left_semi")
+    wanted = urls.join(links.select("person_id").distinct(), "person_id", "left_semi")
     fetched = _stage(fetch_documents(wanted, fetcher_factory, partitions), f"{out}/documents")
     texts = _stage(extract_documents(fetched, extractor_factory), f"{out}/texts")
     by_person = wanted.join(texts, "url").select("person_id", F.col("text").alias("cvtext"))
-    enriched = records.join(by_person, "person_id", "left")
+    enriched = complete_records(links, tb.jobs(spark, base_dir), lambda rows: rows.join(by_person, "person_id", "left"))
     enriched_path = f"{out}/enriched"
     write_records(enriched.select(*PREPARED_RECORD_FIELDS, "cvtext"), enriched_path)
     return score_and_report(spark, base_dir, enriched_path, out, transport_factory, partitions)
@@ -270,10 +277,8 @@ def validate_top_k(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     tables = [read(spark, base_dir) for read in (tb.submissions, tb.jobs, tb.people)]
     cohort = run.stage("cohort", lambda: cohort_keys(*tables, ranks=ranks) if k is None else
                        top_k_cohort(*tables, k=k, ranks=ranks))
-    records = run.stage("records", lambda: reports.prepared_records(spark, base_dir, ranks=ranks).join(
-        cohort.select(*pair), pair, "left_semi"), PREPARED_RECORD)
-    texts = run.stage("cv_texts", lambda: cvs.cv_text_by_clean_url(cvs.extract_attempts(tb.cv_files(spark, base_dir))).join(
-        records.select("cv_url"), "cv_url", "left_semi"))
+    records = run.stage("records", lambda: reports.prepared_records(spark, base_dir, ranks=ranks, only=cohort), PREPARED_RECORD)
+    texts = run.stage("cv_texts", lambda: cvs.cv_text_by_clean_url(cvs.extract_attempts(tb.cv_files(spark, base_dir)), records))
     enriched = run.stage("enriched", lambda: cvs.attach_cv_text(records, texts),
                          T.StructType(ENRICHED_RECORD.fields + [T.StructField("cv_status", T.StringType())]))
     requests = enriched.select(*pair, match_request().alias("request"))

@@ -19,7 +19,7 @@ from hirelens.operators import scorer_comparisons as comparisons
 from hirelens.operators import scores as sc
 from hirelens.operators import submissions as sb
 from hirelens.operators import validation_sets as draws
-from hirelens.plans.records import prepare_cohort as _prepare
+from hirelens.plans import records
 from hirelens.session import run_folder
 from hirelens.sources import tables as tb
 
@@ -119,17 +119,26 @@ def balanced_validation_set(spark: SparkSession, base_dir: str, seed: int = 0) -
     return draws.balanced_validation_set(co.cohort_pairs(*_three(spark, base_dir)), pair_status_history(spark, base_dir), seed)
 
 
-def prepared_records(spark: SparkSession, base_dir: str, k: int | None = None,
-                     ranks: dict | None = None) -> DataFrame:
-    """The request-ready record of every cohort pair, or of the top ``k``, not yet stored.
+def cohort_links(spark: SparkSession, base_dir: str, k: int | None = None, ranks: dict | None = None,
+                 only: DataFrame | None = None) -> DataFrame:
+    """Status and CV link of every cohort pair, of the top ``k`` or of the pairs in ``only``, stored.
 
     ``ranks`` decides both which status of a pair counts and which pairs come first.
     """
-    records = _prepare(*_three(spark, base_dir), ranks=ranks)
-    if k is None:
-        return records
-    top = top_k_cohort(spark, base_dir, k, ranks).select("person_id", "job_id")
-    return records.join(top, ["person_id", "job_id"], "left_semi")
+    links = records.cohort_links(*_three(spark, base_dir), ranks=ranks)
+    if k is not None:
+        only = top_k_cohort(spark, base_dir, k, ranks)
+    if only is not None:
+        links = links.join(only.select("person_id", "job_id"), ["person_id", "job_id"], "left_semi")
+    path = f"{run_folder(spark, 'cohort_links')}/links"
+    links.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def prepared_records(spark: SparkSession, base_dir: str, k: int | None = None, ranks: dict | None = None,
+                     only: DataFrame | None = None) -> DataFrame:
+    """The request-ready record of each of the ``cohort_links``, not yet stored."""
+    return records.complete_records(cohort_links(spark, base_dir, k, ranks, only), tb.jobs(spark, base_dir))
 
 
 # -- job postings ------------------------------------------------------------
@@ -205,8 +214,8 @@ def duplicate_cv_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return cvs.duplicate_cv_texts(latest_cv_per_url(spark, base_dir))
 
 
-def enriched_records(spark: SparkSession, base_dir: str, k: int | None = None,
-                     ranks: dict | None = None) -> DataFrame:
+def enriched_records(spark: SparkSession, base_dir: str, k: int | None = None, ranks: dict | None = None,
+                     only: DataFrame | None = None) -> DataFrame:
     """Prepared records with CV status and text from the download log, not yet stored.
 
     The texts are stored by link first, so that adaptive execution can split the records
@@ -214,7 +223,8 @@ def enriched_records(spark: SparkSession, base_dir: str, k: int | None = None,
     """
     path = f"{run_folder(spark, 'enriched_records')}/cv_text_by_url"
     cvs.cv_text_by_clean_url(cvs.extract_attempts(tb.cv_files(spark, base_dir))).write.parquet(path)
-    return cvs.attach_cv_text(prepared_records(spark, base_dir, k, ranks), spark.read.parquet(path))
+    return records.complete_records(cohort_links(spark, base_dir, k, ranks, only), tb.jobs(spark, base_dir),
+                                    lambda links: cvs.attach_cv_text(links, spark.read.parquet(path)))
 
 
 def cv_job_skill_overlap(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -66,12 +66,15 @@ def http_fetcher(timeout: float = FETCH_TIMEOUT_S) -> Callable[[str], tuple]:
     return fetch
 
 
-def spread_calls(rows: DataFrame, partitions: int | None) -> DataFrame:
-    """Deal rows out by the number of calls, as a few bytes may stand for hours of waiting."""
+def spread_calls(rows: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """Deal rows out by the number of calls, as a few bytes may stand for hours of waiting.
+
+    Wide rows should be dealt by distinct ``keys``; without, Spark sorts whole rows first.
+    """
     if not partitions:
         least = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(least, -(-rows.count() // CALLS_PER_TASK))
-    return rows.repartition(partitions)
+    return rows.repartition(partitions, *keys)
 
 
 def fetch_documents(urls: DataFrame, fetcher_factory: Callable[[], Callable] | None = None,

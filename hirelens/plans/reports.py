@@ -353,4 +353,7 @@ def hire_likelihood_model(spark: SparkSession, base_dir: str) -> DataFrame:
     overlap = cvs.cv_job_skill_overlap(enriched, jb.job_skill_keys(j))
     features = pair_features(enriched, latest, overlap, jb.experience_min_years(j),
                              co.best_status_per_pair(s))
-    return hire_likelihood(features)
+    # Stored, because fitting reads them several times.
+    path = f"{run_folder(spark, 'hire_likelihood_model')}/features"
+    features.write.parquet(path)
+    return hire_likelihood(spark.read.parquet(path))

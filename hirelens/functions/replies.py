@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 OUTCOMES = ["ok", "empty", "malformed"]
+# Bodies whose parsed objects are held at once; they take many times the room of their text.
+BODIES_AT_A_TIME = 500
 
 # A string that counts as a number.
 _DECIMAL = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", re.ASCII)
@@ -99,7 +101,9 @@ def parse_reply(body: str | None) -> dict:
 @F.arrow_udf(PARTS)
 def _parse(bodies: pa.Array) -> pa.Array:
     # Unlike pandas, Arrow keeps NaN apart from null.
-    return pa.array([*map(parse_reply, bodies.to_pylist())], _ARROW_PARTS)
+    pieces = [pa.array([*map(parse_reply, bodies.slice(start, BODIES_AT_A_TIME).to_pylist())], _ARROW_PARTS)
+              for start in range(0, max(len(bodies), 1), BODIES_AT_A_TIME)]
+    return pa.concat_arrays(pieces)
 
 
 def reply_parts(body: Column) -> Column:

@@ -151,18 +151,23 @@ def attach_cv_text(records: DataFrame, by_url: DataFrame) -> DataFrame:
                .select(*records.columns, "cv_status", "cvtext"))
 
 
-def cv_job_skill_overlap(enriched: DataFrame, job_skills: DataFrame) -> DataFrame:
-    """Share of each job's required skills named in the pair's CV text."""
-    ok = enriched.where(F.col("cv_status") == "ok").select("person_id", "job_id", "cvtext")
-    joined = ok.join(job_skills, "job_id", "left")
-    skills = F.coalesce(F.col("skills"), F.array().cast("array<string>"))
-    text = F.lower(F.col("cvtext"))
-    n_skills = F.size(skills)
-    n_found = F.size(F.filter(skills, lambda s: text.contains(s)))
-    return joined.select(
-        "person_id", "job_id", n_skills.cast("int").alias("n_skills"),
-        n_found.cast("int").alias("n_found"),
-        F.when(n_skills > 0, n_found / n_skills).alias("overlap"))
+def cv_job_skill_overlap(pairs: DataFrame, by_url: DataFrame, job_skills: DataFrame) -> DataFrame:
+    """Pairs with ``cv_status``, the length of their CV text and the share of the job's required skills it names.
+
+    Every pair is kept; the counts and the share are null without a text.  Skills
+    join before texts do and texts are dropped at once, so that a text is
+    shuffled for its link and not for every pair.
+    """
+    matched = attach_cv_text(pairs.join(job_skills.withColumnRenamed("skills", "_skills"), "job_id", "left"), by_url)
+    ok = F.col("cv_status") == "ok"
+    skills = F.coalesce(F.col("_skills"), F.array().cast("array<string>"))
+    # An array of one text, so that it is lower-cased once and not for every skill.
+    found = F.transform(F.array(F.lower("cvtext")), lambda text: F.size(F.filter(skills, lambda s: text.contains(s))))[0]
+    counted = matched.select(
+        *pairs.columns, "cv_status", F.length("cvtext").alias("cv_length"),
+        F.when(ok, F.size(skills)).cast("int").alias("n_skills"),
+        F.when(ok, found).cast("int").alias("n_found"))
+    return counted.withColumn("overlap", F.when(F.col("n_skills") > 0, F.col("n_found") / F.col("n_skills")))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating

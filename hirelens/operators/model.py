@@ -19,19 +19,17 @@ FEATURES = ["top_score", "has_score", "n_calls", "cv_ok", "cv_log_len", "skill_o
 TEST_SHARE_BUCKETS = 5
 
 
-def pair_features(enriched: DataFrame, latest: DataFrame, overlap: DataFrame,
-                  min_years: DataFrame, best: DataFrame) -> DataFrame:
-    """One row per enriched cohort pair with numeric features and the hired label."""
+def pair_features(overlap: DataFrame, latest: DataFrame, min_years: DataFrame, best: DataFrame) -> DataFrame:
+    """One row per cohort pair with numeric features and the hired label; ``overlap`` is of ``cvs.cv_job_skill_overlap``."""
     pair = ["person_id", "job_id"]
     scores = latest.select(*pair, F.when(~F.isnan("top_score"), F.col("top_score")).alias("top_score"),
                            "n_calls")
-    cv = enriched.select(*pair, (F.col("cv_status") == "ok").cast("double").alias("cv_ok"),
-                         F.log1p(F.coalesce(F.length("cvtext"), F.lit(0))).alias("cv_log_len"))
-    ov = overlap.select(*pair, F.col("overlap").alias("skill_overlap"), "n_skills")
+    cv = overlap.select(*pair, (F.col("cv_status") == "ok").cast("double").alias("cv_ok"),
+                        F.log1p(F.coalesce("cv_length", F.lit(0))).alias("cv_log_len"),
+                        F.col("overlap").alias("skill_overlap"), "n_skills")
     years = min_years.select(F.col("id").alias("job_id"), "min_years")
     label = best.select(*pair, (F.col("submission_type") == "hired").cast("double").alias("label"))
-    df = (cv.join(scores, pair, "left").join(ov, pair, "left").join(years, "job_id", "left")
-            .join(label, pair, "left"))
+    df = cv.join(scores, pair, "left").join(label, pair, "left").join(years, "job_id", "left")
     return df.select(
         *pair, F.coalesce("label", F.lit(0.0)).alias("label"),
         F.col("top_score").cast("double"), F.col("top_score").isNotNull().cast("double").alias("has_score"),

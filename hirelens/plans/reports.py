@@ -7,6 +7,8 @@ number rows or compare with overall means run a first pass at once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,21 +217,29 @@ def duplicate_cv_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enriched_records(spark: SparkSession, base_dir: str, k: int | None = None, ranks: dict | None = None,
-                     only: DataFrame | None = None) -> DataFrame:
+                     only: DataFrame | None = None,
+                     attach: Callable[[DataFrame, DataFrame], DataFrame] = cvs.attach_cv_text) -> DataFrame:
     """Prepared records with CV status and text from the download log, not yet stored.
 
     The texts are stored by link first, so that adaptive execution can split the records
-    of a link that many people share.
+    of a link that many people share.  ``attach`` gives the pairs what they need of
+    the texts, by default the whole text.
     """
     path = f"{run_folder(spark, 'enriched_records')}/cv_text_by_url"
     cvs.cv_text_by_clean_url(cvs.extract_attempts(tb.cv_files(spark, base_dir))).write.parquet(path)
     return records.complete_records(cohort_links(spark, base_dir, k, ranks, only), tb.jobs(spark, base_dir),
-                                    lambda links: cvs.attach_cv_text(links, spark.read.parquet(path)))
+                                    lambda links: attach(links, spark.read.parquet(path)))
+
+
+def _records_with_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepared records with what their CV text says of the job's skills, without the text."""
+    skills = jb.job_skill_keys(tb.jobs(spark, base_dir))
+    return enriched_records(spark, base_dir, attach=lambda links, texts: cvs.cv_job_skill_overlap(links, texts, skills))
 
 
 def cv_job_skill_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cvs.cv_job_skill_overlap(enriched_records(spark, base_dir),
-                                    jb.job_skill_keys(tb.jobs(spark, base_dir)))
+    return _records_with_overlap(spark, base_dir).where("cv_status = 'ok'").select(
+        "person_id", "job_id", "n_skills", "n_found", "overlap")
 
 
 # -- replies and scores ------------------------------------------------------
@@ -348,10 +358,8 @@ def hire_likelihood_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cohort pair's modelled chance of being hired, beside the scorer's score."""
     from hirelens.operators.model import hire_likelihood, pair_features
     s, j, p = _three(spark, base_dir)
-    enriched = enriched_records(spark, base_dir)
     latest = rp.latest_reply_per_pair(tb.match_replies(spark, base_dir))
-    overlap = cvs.cv_job_skill_overlap(enriched, jb.job_skill_keys(j))
-    features = pair_features(enriched, latest, overlap, jb.experience_min_years(j),
+    features = pair_features(_records_with_overlap(spark, base_dir), latest, jb.experience_min_years(j),
                              co.best_status_per_pair(s))
     # Stored, because fitting reads them several times.
     path = f"{run_folder(spark, 'hire_likelihood_model')}/features"

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from hirelens.operators.cvs import cv_job_skill_overlap
 from hirelens.operators.model import hire_likelihood
 from hirelens.plans import reports
 
@@ -40,3 +41,13 @@ def test_every_cohort_pair_gets_a_probability(spark, sf001):
     assert out.select("person_id", "job_id").exceptAll(cohort).count() == 0
     bad = out.where(F.col("p_hire").isNull() | (F.col("p_hire") < 0) | (F.col("p_hire") > 1)).count()
     assert bad == 0
+
+
+def test_cv_texts_are_not_shuffled_for_every_pair(spark):
+    text = spark.range(1).selectExpr("'http://a' AS cv_url", "'I know JAVA' AS _text", "false AS _failed")
+    pairs = spark.createDataFrame([(1, 1, "http://a"), (2, 1, "http://b"), (3, 2, "http://a")], "person_id long, job_id long, cv_url string")
+    skills = spark.createDataFrame([(1, ["java", "sql"])], "job_id long, skills array<string>")
+    found = cv_job_skill_overlap(pairs, text, skills)
+    assert "cvtext" not in found.columns
+    assert {tuple(r)[:1] + tuple(r)[3:] for r in found.collect()} == {
+        (1, "ok", 11, 2, 1, 0.5), (2, "not_fetched", None, None, None, None), (3, "ok", 11, 0, 0, None)}

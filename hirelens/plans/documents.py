@@ -70,11 +70,13 @@ def spread_calls(rows: DataFrame, partitions: int | None, *keys: str) -> DataFra
     """Deal rows out by the number of calls, as a few bytes may stand for hours of waiting.
 
     Wide rows should be dealt by distinct ``keys``; without, Spark sorts whole rows first.
+    Neighbours in the order of the keys share a task, so what they have in common is
+    compressed on its way.  ``rows`` is read once more to find even ranges, so it should be stored.
     """
     if not partitions:
         least = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(least, -(-rows.count() // CALLS_PER_TASK))
-    return rows.repartition(partitions, *keys)
+    return rows.repartitionByRange(partitions, *keys) if keys else rows.repartition(partitions)
 
 
 def fetch_documents(urls: DataFrame, fetcher_factory: Callable[[], Callable] | None = None,

@@ -70,7 +70,7 @@ def send_recorded(requests: DataFrame, ledger: str, transport_factory: Callable[
                     "body": body, "latency_ms": int((time.monotonic() - started) * 1000), "error": error}
         return call
 
-    rows = spread_calls(requests.select("person_id", "job_id", "request"), partitions, "person_id", "job_id")
+    rows = spread_calls(requests.select("person_id", "job_id", "request"), partitions, "job_id", "person_id")
     return recorded_calls(rows, ["person_id", "job_id"], caller, SENT, ledger)
 
 
@@ -81,7 +81,7 @@ def send_requests(requests: DataFrame, transport_factory: Callable[[], Callable]
     Store the result before branching on it, so no pair is sent twice.
     """
     factory = transport_factory or http_transport
-    rows = spread_calls(requests.select("person_id", "job_id", "request"), partitions, "person_id", "job_id")
+    rows = spread_calls(requests.select("person_id", "job_id", "request"), partitions, "job_id", "person_id")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         send = factory()

@@ -1,6 +1,7 @@
 """Records of cohort pairs: job texts join last, and what is stored or shuffled stays small."""
 
 import pathlib
+from collections import Counter
 
 from hirelens.functions.replies import BODIES_AT_A_TIME, reply_parts
 from hirelens.operators.cvs import cv_text_by_clean_url
@@ -41,6 +42,14 @@ def test_requests_are_dealt_without_sorting_them(spark):
     assert dealt.count() == 1000 and "RoundRobin" not in _plan(dealt)
 
 
+def test_requests_of_a_job_stay_together_but_a_crowded_job_is_split(spark):
+    requests = spark.range(2000).selectExpr("id AS person_id", "if(id % 2 = 0, 0, id % 19 + 1) AS job_id", "'x' AS request")
+    dealt = spread_calls(requests, 20, "job_id", "person_id").selectExpr("spark_partition_id() AS task", "job_id").collect()
+    calls = Counter(row.task for row in dealt)
+    assert len(dealt) == 2000 and max(calls.values()) <= 200
+    assert len({(row.task, row.job_id) for row in dealt}) <= 20 + 20
+
+
 def test_only_the_asked_links_get_their_texts(spark):
     attempts = spark.createDataFrame([(1, "http://a ", 1, "old"), (2, "http://a", 2, "new"), (3, "http://b", 1, "other")],
                                      "fetch_id long, url string, fetched_at long, text string").selectExpr("*", "false AS failed")

@@ -28,8 +28,15 @@ FIELD_NAMES = {
 
 
 def cohort_links(submissions: DataFrame, jobs: DataFrame, people: DataFrame,
-                 ranks: dict | None = None, keywords: list[str] | None = None) -> DataFrame:
-    """Every cohort pair with its best status and CV link, both cleaned: its record without the job's fields."""
+                 ranks: dict | None = None, keywords: list[str] | None = None,
+                 only: DataFrame | None = None) -> DataFrame:
+    """Every cohort pair with its best status and CV link, both cleaned: its record without the job's fields.
+
+    With ``only``, a table of pairs, no other pair is ranked and no other person's link is cleaned.
+    """
+    if only is not None:
+        submissions = submissions.join(only.select("person_id", "job_id"), ["person_id", "job_id"], "left_semi")
+        people = people.join(only.select(F.col("person_id").alias("id")), "id", "left_semi")
     best = best_status_per_pair(submissions, ranks).select("person_id", "job_id", "submission_type")
     person_side = people_with_cv(people).select(
         F.col("id").alias("person_id"), clean_text(F.col("cv_url")).alias("cv_url"))

@@ -127,11 +127,9 @@ def cohort_links(spark: SparkSession, base_dir: str, k: int | None = None, ranks
 
     ``ranks`` decides both which status of a pair counts and which pairs come first.
     """
-    links = records.cohort_links(*_three(spark, base_dir), ranks=ranks)
     if k is not None:
         only = top_k_cohort(spark, base_dir, k, ranks)
-    if only is not None:
-        links = links.join(only.select("person_id", "job_id"), ["person_id", "job_id"], "left_semi")
+    links = records.cohort_links(*_three(spark, base_dir), ranks=ranks, only=only)
     path = f"{run_folder(spark, 'cohort_links')}/links"
     links.write.parquet(path)
     return spark.read.parquet(path)

@@ -7,8 +7,8 @@ from hirelens.functions.replies import BODIES_AT_A_TIME, reply_parts
 from hirelens.operators.cvs import cv_text_by_clean_url
 from hirelens.plans import reports
 from hirelens.plans.documents import spread_calls
-from hirelens.plans.records import complete_records
-from hirelens.schemas import JOBS
+from hirelens.plans.records import cohort_links, complete_records
+from hirelens.schemas import JOBS, PEOPLE, SUBMISSIONS
 from hirelens.sources.records import write_records
 
 
@@ -29,6 +29,20 @@ def test_records_of_a_crowded_job_are_complete(spark, tmp_path):
     assert records.count() == len(links)
 
 
+def test_pairs_that_nobody_asked_for_are_not_ranked(spark):
+    rows = lambda schema, *given: spark.createDataFrame([{**dict.fromkeys(schema.fieldNames()), **row} for row in given], schema)
+    events = [{"person_id": person, "job_id": 1, "submission_type": status}
+              for person in (1, 2, None) for status in ("reject", "hired", "lead")]
+    tables = (rows(SUBMISSIONS, *events), rows(JOBS, {"id": 1, "name": "Developer"}),
+              rows(PEOPLE, *[{"id": person, "cv_url": f"http://cv/{person}"} for person in (1, 2)]))
+    asked = spark.createDataFrame([(2, 1), (2, 1), (3, 1), (None, 1)], "person_id long, job_id long")
+    links = cohort_links(*tables, only=asked)
+    assert [tuple(row) for row in links.collect()] == [(2, 1, "http://cv/2", "hired")]
+    # Inputs are printed below what is made of them.
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
+
+
 def test_records_that_repeat_a_text_take_little_room(spark, tmp_path):
     text = " ".join(f"word{i}" for i in range(500))
     write_records(spark.range(2000).selectExpr("id", f"'{text}' AS job_description"), f"{tmp_path}/records")

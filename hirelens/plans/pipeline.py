@@ -46,11 +46,11 @@ def prepare_cohort(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     ``k`` keeps only the pairs that got furthest, by the status order ``ranks``.
     """
     out = _out(spark, out_dir, "prepare_cohort")
-    return _prepared(spark, base_dir, out, reports.cohort_links(spark, base_dir, k, ranks))
+    return _prepared(spark, out, complete_records(reports.cohort_links(spark, base_dir, k, ranks), tb.jobs(spark, base_dir)))
 
 
-def _prepared(spark: SparkSession, base_dir: str, out: str, links: DataFrame) -> DataFrame:
-    write_records(complete_records(links, tb.jobs(spark, base_dir)), f"{out}/records")
+def _prepared(spark: SparkSession, out: str, records: DataFrame) -> DataFrame:
+    write_records(records, f"{out}/records")
     return read_records(spark, f"{out}/records", PREPARED_RECORD)
 
 
@@ -88,11 +88,12 @@ def enrich_cv_text(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """
     out = _out(spark, out_dir, "enrich_cv_text")
     links = reports.cohort_links(spark, base_dir)
-    _prepared(spark, base_dir, out, links)
     # Stored first, so that adaptive execution can split the records of a link that many people share.
     by_url = _stage(cvs.cv_text_by_clean_url(stored_attempts(spark, base_dir, out)), f"{out}/cv_text_by_url")
     enriched = _stage(complete_records(links, tb.jobs(spark, base_dir), lambda rows: cvs.attach_cv_text(rows, by_url)),
                       f"{out}/enriched_stage")
+    # Each record is also there without its CV text, so job texts are cleaned and joined only once.
+    _prepared(spark, out, enriched.select(*PREPARED_RECORD_FIELDS))
     write_records(enriched.select(*[f.name for f in ENRICHED_RECORD.fields]), f"{out}/enriched")
     (enriched.where(F.col("cv_status").isin("failed", "not_fetched"))
              .select("person_id", "job_id", "cv_url", "cv_status")
@@ -246,7 +247,7 @@ def full_run(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     """
     out = _out(spark, out_dir, "full_run")
     links = reports.cohort_links(spark, base_dir, k, ranks)
-    _prepared(spark, base_dir, out, links)
+    _prepared(spark, out, complete_records(links, tb.jobs(spark, base_dir)))
     # Records hold cleaned links; downloads need them as stored.
     urls = tb.people(spark, base_dir).where(F.col("cv_url") != "").select(
         F.col("id").alias("person_id"), F.col("cv_url").alias("url"))

@@ -7,6 +7,8 @@ import pytest
 
 from hirelens import schemas
 from hirelens.plans import pipeline, reports
+from hirelens.plans.records import complete_records
+from hirelens.sources.records import read_records
 
 DAY = datetime.datetime(2025, 3, 1, 12)
 
@@ -74,6 +76,28 @@ def test_cv_reports(spark, folder):
     assert rows(reports.cv_job_skill_overlap(spark, folder)) == [(1, 1, 2, 1, 0.5)]
 
 
+def test_enriching_completes_the_records_once(spark, tmp_path, monkeypatch):
+    # Made-up tables with null keys, empty and missing texts, repeated ids and a link that two people share.
+    base, out = f"{tmp_path}/tables", f"{tmp_path}/out"
+    write_table(spark, base, "jobs", schemas.JOBS, [
+        {"id": 1, "name": "Java Developer", "description": "<p>Text</p>", "skills": ""}, {"id": 2, "name": "DevOps"},
+        {"id": 2, "name": "DevOps"}, {"id": None, "name": "Developer"}, {"id": 3, "name": None}])
+    write_table(spark, base, "people", schemas.PEOPLE, [
+        {"id": p, "cv_url": url} for p, url in [(1, "http://a/1 "), (2, "http://a/1"), (3, " "), (3, " "), (None, "http://a/1")]])
+    write_table(spark, base, "submissions", schemas.SUBMISSIONS, [
+        event(i, person, job, status) for i, (person, job, status) in enumerate(
+            (p, j, s) for p in (1, 2, 3, None) for j in (1, 2, 3, None) for s in ("hired", None))])
+    write_table(spark, base, "cv_files", schemas.CV_FILES, [
+        {"fetch_id": i, "url": url, "fetched_at": DAY, "http_status": 200, "body": b"text"}
+        for i, url in enumerate(["http://a/1", " http://a/1", None])])
+    completed = []
+    monkeypatch.setattr(pipeline, "complete_records", lambda *given: completed.append(1) or complete_records(*given))
+    enriched = pipeline.enrich_cv_text(spark, base, out)
+    assert len(completed) == 1
+    stored = read_records(spark, f"{out}/records", schemas.PREPARED_RECORD)
+    assert rows(stored) == rows(reports.prepared_records(spark, base)) and stored.count() == enriched.count() > 0
+
+
 def test_reply_reports(spark, folder):
     assert rows(reports.pairs_needing_scoring(spark, folder)) == [(5, 3, "empty", 1)]
     assert rows(reports.unscored_cohort_report(spark, folder)) == [(1, 3, 1, 3, 3), (3, 1, 0, 1, 0)]

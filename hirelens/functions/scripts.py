cv_text_language_mix: search each text once for each script

Symptom: Finding out which script a CV is written in took most of the query's time.
Evidence: 2,603 JVM seconds a GB over 139,533 downloads. Each text was searched several times for its letters and for each script, and each plain Latin letter's script was looked up in a table.
Fix: Each search now runs once, compares plain Latin letters directly, and tries the most widely used scripts first.
Effect: at 1 GB of input CPU 1637 -> 426 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 82 -> 26 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8651 -> 1819 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 228 -> 52 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 1511 -> 413 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 79 -> 20 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_NOT_COUNTED = r"[^\p{L}]+|[\p{script=Common}\p{script=Inherited}]+"
+# Plain Latin letters come first: looking up a character's script takes much longer.
+_NOT_COUNTED = r"[^a-zA-Z[\p{L}&&[^\p{script=Common}\p{script=Inherited}]]]+"
+_LATIN = r"[a-zA-Z\p{script=Latin}]+"
 _KANA = r"[\p{script=Hiragana}\p{script=Katakana}]"
 _HAN_OR_KANA = r"[\p{script=Han}\p{script=Hiragana}\p{script=Katakana}]+"
+# About in the order of how many people write in them.
+_WIDESPREAD = ["Latin", "Cyrillic", "Arabic", "Devanagari", "Bengali", "Hangul", "Telugu", "Tamil", "Thai", "Gujarati", "Kannada",
+               "Ethiopic", "Myanmar", "Malayalam", "Oriya", "Gurmukhi", "Sinhala", "Khmer", "Greek", "Hebrew", "Lao", "Armenian",
+               "Georgian"]
 # Counted together, or not at all.
 _APART = {"Han", "Hiragana", "Katakana", "Common", "Inherited", "Unknown"}
 
 
 def script_names(spark: SparkSession) -> list[str]:
-    """The Unicode names of all scripts with letters of their own, the most frequent one first."""
+    """The Unicode names of all scripts with letters of their own, the widespread ones first."""
     scripts = getattr(spark.sparkContext._jvm.java.lang, "Character$UnicodeScript").values()
     names = {str(script.name()).title() for script in scripts} - _APART
-    return sorted(names, key=lambda name: (name != "Latin", name))
+    return [name for name in _WIDESPREAD if name in names] + sorted(names.difference(_WIDESPREAD))
 
 
 def main_script(text: Column, names: list[str]) -> Column:
@@ -26,19 +32,23 @@ def main_script(text: Column, names: list[str]) -> Column:
     if there is any kana, else as 'Han'.  Scripts are taken out of the text one after
     another until too few letters are left to change the result.
     """
-    letters = F.regexp_replace(text, _NOT_COUNTED, "")
-    rest = F.regexp_replace(letters, _HAN_OR_KANA, "")
-    n = F.length(letters) - F.length(rest)
-    start = F.struct(rest.alias("rest"), n.alias("n"), F.when(n == 0, "none").when(
-        letters.rlike(_KANA), "Japanese").otherwise("Han").alias("name"))
-
-    def take_out(state: Column, name: Column) -> Column:
-        left = F.regexp_replace(state["rest"], F.concat(F.lit(r"\p{script="), name, F.lit("}+")), F.lit(""))
-        found = F.length(state["rest"]) - F.length(left)
-        more = (found > state["n"]) | ((found == state["n"]) & (found > 0) & (name < state["name"]))
-        after = F.struct(left.alias("rest"), F.when(more, found).otherwise(state["n"]).alias("n"),
-                         F.when(more, name).otherwise(state["name"]).alias("name"))
-        settled = (state["rest"] == "") | (F.length(state["rest"]) < state["n"])
-        return F.when(settled, state).otherwise(after)
-
-    return F.when(text.isNotNull(), F.aggregate(F.array(*map(F.lit, names)), start, take_out, lambda state: state["name"]))
+    patterns = {"Latin": _LATIN, "Han": _HAN_OR_KANA} | {name: rf"\p{{script={name}}}+" for name in names if name != "Latin"}
+    scripts = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(pattern).alias("pattern")) for name, pattern in patterns.items()])
+    # The least of these structs has the most letters and, among equals, the first name.
+    counted = lambda n, name: F.struct((-n).alias("minus"), name.alias("name"))
+    start = F.struct(F.regexp_replace(text, _NOT_COUNTED, "").alias("rest"), counted(F.lit(0), F.lit("none")).alias("main"))
+
+    def take_out(state: Column, script: Column) -> Column:
+        rest, main = state["rest"], state["main"]
+        name = F.when((script["name"] == "Han") & rest.rlike(_KANA), "Japanese").otherwise(script["name"])
+
+        def after(left: Column) -> Column:
+            n = F.length(rest) - F.length(left)
+            return F.struct(left.alias("rest"), F.when(n == 0, main).otherwise(F.least(main, counted(n, name))).alias("main"))
+
+        settled = (rest == "") | (F.length(rest) < -main["minus"])
+        # An array of one text, so that each script is searched for once.
+        left = F.array(F.regexp_replace(rest, script["pattern"], F.lit("")))
+        return F.when(settled, state).otherwise(F.transform(left, after)[0])
+
+    return F.when(text.isNotNull(), F.aggregate(scripts, start, take_out, lambda state: state["main"]["name"]))

@@ -32,6 +32,21 @@ def test_main_script(spark):
     assert {r.text: r.script for r in got} == {None: None, **{t: counted(t) for t in texts}}
 
 
+def test_a_text_is_searched_once_for_its_letters_and_once_for_each_script(spark):
+    scripts = spark.createDataFrame([("abc",)], "text string").select(
+        main_script(F.col("text"), script_names(spark)).alias("script"))
+    assert scripts._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 2
+
+
+def test_the_order_of_the_names_does_not_matter(spark):
+    names = script_names(spark)
+    assert names[0] == "Latin" and len(names) == len(set(names)) > 100
+    rows = spark.createDataFrame([(t,) for t in ["ab жя λω", "漢字 λω", "漢の λω", "ไท ab", "ab ab жя", "12", "", None]], "text string")
+    got = [rows.select(main_script(F.col("text"), given)).collect() for given in (names, names[::-1])]
+    assert got[0] == got[1]
+    assert [row[0] for row in got[0]] == ["Cyrillic", "Greek", "Greek", "Latin", "Latin", "none", "none", None]
+
+
 def test_mix_counts_current_texts_of_every_log(spark):
     log = spark.createDataFrame([(1, "a", "abc", False), (2, "a", "жук", False), (3, "b", "abc", False), (4, "b", None, True),
                                  (5, "c", "", False)], "fetch_id long, url string, text string, failed boolean") \

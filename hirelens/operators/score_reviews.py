subscore_hire_separation: count sub-scores once, in a checkpoint

Symptom: The reply log and the submissions were read, parsed and joined twice for one result.
Evidence: The ranges of values are found by a job of its own, which ran the whole query up to the counts; the result then ran it again. 4,212,934 rows read, 60 MB shuffled, 869 CPU seconds a GB.
Fix: Pairs are counted per sub-category and value once and stored; ranges, means and the ranking follow from these counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 430 s, shuffle 0.33 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.19 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 505 -> 489 MB; at 6 GB of input CPU 3816 -> 1516 s, shuffle 3.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.17 GB, longest task 55 -> 54 s, peak JVM execution memory of a task 571 -> 436 MB; with hot keys, at 1 GB of input CPU 904 -> 398 s, shuffle 0.39 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.19 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 505 -> 489 MB.

@@ -72,7 +72,11 @@ def hires_ranked_below_rejects(pairs: DataFrame, history: DataFrame) -> DataFram
 
 
 def subscore_hire_separation(replies: DataFrame, latest: DataFrame, best: DataFrame) -> DataFrame:
-    """For each member of the detailed scoring, how well its value tells hired from other pairs."""
+    """For each member of the detailed scoring, how well its value tells hired from other pairs.
+
+    Pairs are counted per member and value once, in a checkpoint; all else follows from these counts.
+    """
+    checkpoint_root(replies.sparkSession)
     first = explode_match_scores(replies).where("pos = 0").select("reply_id", "detailed_scoring")
     members = latest.select(*PAIR, "reply_id").join(first, "reply_id").join(
         best.select(*PAIR, "submission_type"), PAIR).select(
@@ -82,9 +86,8 @@ def subscore_hire_separation(replies: DataFrame, latest: DataFrame, best: DataFr
     values = members.select("category", "hired", value.alias("top_score")).where(finite(F.col("top_score")))
     count = lambda kind: F.count(F.when(kind, True))
     counts = values.groupBy("category", "top_score").agg(
-        count(F.col("hired")).alias("_pos"), count(~F.col("hired")).alias("_neg"))
-    means = values.groupBy("category").agg(
-        F.avg(F.when(F.col("hired"), F.col("top_score"))).alias("mean_hired"),
-        F.avg(F.when(~F.col("hired"), F.col("top_score"))).alias("mean_other"))
+        count(F.col("hired")).alias("_pos"), count(~F.col("hired")).alias("_neg")).checkpoint()
+    mean = lambda n: F.try_divide(F.sum(F.col("top_score") * F.col(n)), F.sum(n))
+    means = counts.groupBy("category").agg(mean("_pos").alias("mean_hired"), mean("_neg").alias("mean_other"))
     return auc_by_group(counts, ["category"]).join(means, "category").select(
         "category", F.col("n_pos").alias("n_hired"), F.col("n_neg").alias("n_other"), "mean_hired", "mean_other", "auc")

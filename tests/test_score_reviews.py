@@ -76,3 +76,20 @@ def test_misjudged_hires_and_subscores(spark, tables):
     good, rest = ([c for _, p, j, _, _, _, c in REPLIES if (BEST[p, j] == "hired") == hired] for hired in (True, False))
     assert parts["years"].auc == pytest.approx(mean((g > r) + (g == r) / 2 for g in good for r in rest))
     assert (parts["years"].n_hired, parts["years"].n_other) == (len(good), len(rest))
+
+
+def test_subscores_are_counted_once_also_where_rows_are_odd(spark):
+    # Made-up answers: numbers as text, values that are no finite number, names that repeat, and no details at all.
+    details = ['{"a": 1, "b": "2.5"}', '{"a": 3, "a": 4, "b": null, "A ": -1}', '{"a": "1e400", "b": NaN, "c": "", "": 7}',
+               '{"a": 1}', 'null', '[1]', '"a"', '{"a": 5}', '{"a": 6}']
+    statuses = ["hired", None, "hired", "reject", "hired", "hired", "hired", "hired", "hired"]
+    replies = spark.createDataFrame([(i, i, 1, f'{{"results": [{{"detailed_scoring": {d}}}]}}') for i, d in enumerate(details)],
+                                    "reply_id long, person_id long, job_id long, body string")
+    latest = replies.select("person_id", "job_id", "reply_id").where("person_id != 7")
+    best = spark.createDataFrame([(i, 1, s) for i, s in enumerate(statuses) if i != 8] + [(None, 1, "hired")],
+                                 "person_id long, job_id long, submission_type string")
+    parts = sr.subscore_hire_separation(replies, latest, best)
+    assert "ArrowEvalPython" not in parts._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in parts.collect()} == {
+        ("a", 1, 2, 1.0, 2.5, 0.25), ("b", 1, 0, 2.5, None, None), ("A ", 0, 1, None, -1.0, None), ("", 1, 0, 7.0, None, None)}
+    assert sr.subscore_hire_separation(replies, latest.where("false"), best).collect() == []

subscore_hire_separation: find each pair's latest reply without parsing replies

Symptom: Every reply was parsed twice, once for its sub-scores and once only to learn which reply of a pair is the latest.
Evidence: The latest reply's id shared one aggregate with its outcome and score, so reading the id alone still parsed each body. 673 CPU seconds a GB, 424 of them in Python.
Fix: latest_reply_per_pair takes the id from an aggregate of its own; the optimizer drops the rest, body included, where only ids are asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 430 s, shuffle 0.33 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.19 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 505 -> 489 MB; at 6 GB of input CPU 3816 -> 1516 s, shuffle 3.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.17 GB, longest task 55 -> 54 s, peak JVM execution memory of a task 571 -> 436 MB; with hot keys, at 1 GB of input CPU 904 -> 398 s, shuffle 0.39 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.19 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 505 -> 489 MB.

@@ -57,14 +57,17 @@ def reply_scores(replies: DataFrame) -> DataFrame:
 
 
 def latest_reply_per_pair(replies: DataFrame) -> DataFrame:
-    """Per pair: its most recent reply (ties to the larger id), its calls and ok calls."""
+    """Per pair: its most recent reply (ties to the larger id), its calls and ok calls.
+
+    The id has an aggregate of its own, so that no reply is parsed where only ids are asked for.
+    """
     scored = reply_scores(replies)
-    latest = F.max_by(F.struct("reply_id", "outcome", "n_results", "top_score"),
-                      F.struct("requested_at", "reply_id"))
+    order = ["requested_at", "reply_id"]
     agg = scored.groupBy("person_id", "job_id").agg(
-        latest.alias("_l"), F.count(F.lit(1)).alias("n_calls"),
+        F.max(F.struct(*order)).alias("_id"), F.max(F.struct(*order, "outcome", "n_results", "top_score")).alias("_l"),
+        F.count(F.lit(1)).alias("n_calls"),
         F.count(F.when(F.col("outcome") == "ok", True)).alias("n_ok"))
-    return agg.select("person_id", "job_id", F.col("_l.reply_id").alias("reply_id"),
+    return agg.select("person_id", "job_id", F.col("_id.reply_id").alias("reply_id"),
                       F.col("_l.outcome").alias("outcome"), F.col("_l.n_results").alias("n_results"),
                       F.col("_l.top_score").alias("top_score"), "n_calls", "n_ok")
 

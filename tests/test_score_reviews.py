@@ -9,6 +9,7 @@ from statistics import mean
 import pytest
 
 from hirelens.operators import score_reviews as sr
+from hirelens.operators.replies import latest_reply_per_pair
 
 rng = random.Random(11)
 START = datetime.datetime(2025, 1, 5, tzinfo=datetime.timezone.utc)
@@ -93,3 +94,18 @@ def test_subscores_are_counted_once_also_where_rows_are_odd(spark):
     assert {tuple(row) for row in parts.collect()} == {
         ("a", 1, 2, 1.0, 2.5, 0.25), ("b", 1, 0, 2.5, None, None), ("A ", 0, 1, None, -1.0, None), ("", 1, 0, 7.0, None, None)}
     assert sr.subscore_hire_separation(replies, latest.where("false"), best).collect() == []
+
+
+def test_the_latest_replies_are_found_without_parsing_any(spark):
+    # Made-up calls: equal times, a missing time, missing keys, a row that comes twice and a body that is no JSON.
+    ok = '{"results": [{"score": 5}]}'
+    calls = [(1, 1, 1, 10, ok), (2, 1, 1, 10, "oops"), (3, 1, 1, None, ok), (4, None, 1, 1, ok), (5, None, 1, 2, ""),
+             (6, 2, None, None, ok), (7, 3, 1, 3, ok), (7, 3, 1, 3, ok)]
+    replies = spark.createDataFrame(calls, "reply_id long, person_id long, job_id long, requested_at long, body string")
+    latest = latest_reply_per_pair(replies)
+    assert {tuple(row) for row in latest.collect()} == {
+        (1, 1, 2, "malformed", 0, None, 3, 2), (None, 1, 5, "malformed", 0, None, 2, 1), (2, None, 6, "ok", 1, 5.0, 1, 1),
+        (3, 1, 7, "ok", 1, 5.0, 2, 2)}
+    ids = latest.select("person_id", "job_id", "reply_id")
+    assert "ArrowEvalPython" not in ids._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(row) for row in ids.collect()} == {(1, 1, 2), (None, 1, 5), (2, None, 6), (3, 1, 7)}
